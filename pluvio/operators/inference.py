@@ -100,11 +100,7 @@ def t_test(df: DataFrame, measure: str, group: str, first: str, second: str,
     aggs = [F.count(x1).alias("n1"), F.count(x2).alias("n2"), F.avg(x1).alias("mean1"),
             F.avg(x2).alias("mean2"), F.var_samp(x1).alias("v1"), F.var_samp(x2).alias("v2")]
     src = df.where(F.col(group).isin(first, second))
-    if by:
-        src = src.where(F.col(by[0]).isNotNull()) if len(by) == 1 else src
-        m = src.groupBy(*by).agg(*aggs)
-    else:
-        m = src.agg(*aggs)
+    m = src.groupBy(*by).agg(*aggs) if by else src.agg(*aggs)
     n1, n2 = F.col("n1"), F.col("n2")
     sp2 = ((n1 - 1) * F.col("v1") + (n2 - 1) * F.col("v2")) / (n1 + n2 - 2)
     valid = (n1 >= 2) & (n2 >= 2) & (sp2 > 0)

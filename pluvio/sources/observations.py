@@ -128,6 +128,15 @@ def _valid_measure(name: str):
     return F.when(ok, x)
 
 
+def clean_expressions() -> dict:
+    """Cleaned value of each measure and label, as expressions over a raw row."""
+    return {
+        **{m: _valid_measure(m) for m in MEASURES},
+        "region": canonical_region("region"),
+        "saison": canonical_season("saison"),
+    }
+
+
 def clean_columns(df: DataFrame) -> DataFrame:
     """Canonical labels and valid measures, row by row (no deduplication)."""
     return df.select(
@@ -164,11 +173,7 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     """
     cols = MEASURES + ["region", "saison"]
     dedup = raw.dropDuplicates(["obs_id"])
-    clean_expr = {
-        **{m: _valid_measure(m) for m in MEASURES},
-        "region": canonical_region("region"),
-        "saison": canonical_season("saison"),
-    }
+    clean_expr = clean_expressions()
     aggs = []
     for c in cols:
         raw_present = F.col(c).isNotNull()
