@@ -54,7 +54,8 @@ def pearson_r(y: str | Column, x: str | Column) -> Column:
     """
     yc, xc = as_double(y), as_double(x)
     r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip nulls, so the clamp applies only to a defined r.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def adjusted_skewness(x: Column) -> Column:

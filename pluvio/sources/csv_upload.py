@@ -57,36 +57,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
          (F.array_sort("_names") == F.array(*[F.lit(x) for x in expected]))).alias("_header_ok"))
     joined = lines.select("file_name", "line_no", "text").join(headers, "file_name", "left")
 
-    header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
-    fields = F.split(F.col("text"), _FIELD_SPLIT, -1)
-    names = F.col("_names")
-    cells = {c: _cell(fields, names, c) for c in READING_COLUMNS}
-    bad_int = [F.when(cells[c].isNotNull() & ~cells[c].rlike(_INTEGER), F.lit(c)) for c in INTEGER_MEASURES]
-    bad_dec = F.when(cells["temperature_moyenne"].isNotNull() &
-                     ~cells["temperature_moyenne"].rlike(_DECIMAL), F.lit("temperature_moyenne"))
-    not_number = F.coalesce(*bad_int, bad_dec)
-
+    # Stage 1: split each line once; stage 2: cut out the six cells once;
+    # stage 3: classify.  Separate projections keep each expression computed once.
+    split = joined.select("file_name", "line_no", "text", "_header", "_names",
+                          F.coalesce(F.col("_header_ok"), F.lit(False)).alias("header_ok"),
+                          F.split(F.col("text"), _FIELD_SPLIT, -1).alias("_fields"),
+                          (_trim(F.col("text")) == "").alias("_blank"))
+    cells = split.select("file_name", "line_no", "text", "_header", "header_ok", "_blank",
+                         F.size("_fields").alias("_n_fields"),
+                         *[_cell(F.col("_fields"), F.col("_names"), c).alias(f"_c_{c}") for c in READING_COLUMNS])
+    bad_int = [F.when(F.col(f"_c_{c}").isNotNull() & ~F.col(f"_c_{c}").rlike(_INTEGER), F.lit(c))
+               for c in INTEGER_MEASURES]
+    t = F.col("_c_temperature_moyenne")
+    bad_dec = F.when(t.isNotNull() & ~t.rlike(_DECIMAL), F.lit("temperature_moyenne"))
+    checked = cells.select("*", F.coalesce(*bad_int, bad_dec).alias("_not_number"))
+
+    header_ok = F.col("header_ok")
+    n_fields_ok = F.col("_n_fields") == len(READING_COLUMNS)
+    repeated = F.col("text") == F.col("_header")
     status = (F.when(~header_ok, "bad")
                .when(F.col("line_no") == 1, "header")
-               .when(_trim(F.col("text")) == "", "skipped")
-               .when(F.col("text") == F.col("_header"), "skipped")
-               .when(F.size(fields) != len(READING_COLUMNS), "bad")
-               .when(not_number.isNotNull(), "bad")
+               .when(F.col("_blank"), "skipped")
+               .when(repeated, "skipped")
+               .when(~n_fields_ok, "bad")
+               .when(F.col("_not_number").isNotNull(), "bad")
                .otherwise("good"))
     reason = (F.when(~header_ok, F.lit("bad header"))
                .when(F.col("line_no") == 1, F.lit(None))
-               .when(_trim(F.col("text")) == "", F.lit("blank line"))
-               .when(F.col("text") == F.col("_header"), F.lit("repeated header"))
-               .when(F.size(fields) != len(READING_COLUMNS),
-                     F.format_string("expected %d fields, found %d", F.lit(len(READING_COLUMNS)), F.size(fields)))
-               .when(not_number.isNotNull(), F.concat(F.lit("not a number: "), not_number)))
-    good = status == "good"
-    typed = [F.when(good, cells[c].cast("bigint")).alias(c) for c in INTEGER_MEASURES] + [
-        F.when(good, cells["region"]).alias("region"),
-        F.when(good, cells["saison"]).alias("saison"),
-        F.when(good, cells["temperature_moyenne"].cast("double")).alias("temperature_moyenne")]
-    return joined.select("file_name", "line_no", "text", status.alias("status"), reason.alias("reason"),
-                         header_ok.alias("header_ok"), *typed)
+               .when(F.col("_blank"), F.lit("blank line"))
+               .when(repeated, F.lit("repeated header"))
+               .when(~n_fields_ok, F.format_string("expected %d fields, found %d",
+                                                   F.lit(len(READING_COLUMNS)), F.col("_n_fields")))
+               .when(F.col("_not_number").isNotNull(), F.concat(F.lit("not a number: "), F.col("_not_number"))))
+    classified = checked.select("*", status.alias("status"), reason.alias("reason"))
+    good = F.col("status") == "good"
+    typed = [F.when(good, F.col(f"_c_{c}").cast("bigint")).alias(c) for c in INTEGER_MEASURES] + [
+        F.when(good, F.col("_c_region")).alias("region"),
+        F.when(good, F.col("_c_saison")).alias("saison"),
+        F.when(good, t.cast("double")).alias("temperature_moyenne")]
+    return classified.select("file_name", "line_no", "text", "status", "reason", "header_ok", *typed)
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
