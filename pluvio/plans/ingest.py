@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio.session import output_path
 from pluvio.sources import corrections as corr
 from pluvio.sources import csv_upload
-from pluvio.sources.observations import cleaning_report, clean_observations as clean, read_observations, read_table
+from pluvio.sources.observations import clean_observations as clean
+from pluvio.sources.observations import cleaning_report as cleaning_report_of
+from pluvio.sources.observations import read_observations, read_table
 
 
 def clean_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,7 +25,7 @@ def clean_observations(spark: SparkSession, base_dir: str, out_dir: str | None =
     target = out_dir or output_path(spark, "clean-observations")
     raw = read_observations(spark, base_dir)
     clean(raw).write.mode("overwrite").parquet(os.path.join(target, "readings"))
-    cleaning_report(raw).write.mode("overwrite").parquet(os.path.join(target, "cleaning_report"))
+    cleaning_report_of(raw).write.mode("overwrite").parquet(os.path.join(target, "cleaning_report"))
     return spark.read.parquet(os.path.join(target, "readings"))
 
 
@@ -59,3 +61,20 @@ def merge_corrections(spark: SparkSession, base_dir: str, out_dir: str | None =
 def correction_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Updates competing for the same reading, column and time, and the one the merge keeps."""
     return corr.conflicts(read_table(spark, base_dir, "corrections"))
+
+
+def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copies dropped and values nulled per column by the cleaning of the reading feed."""
+    return cleaning_report_of(read_observations(spark, base_dir))
+
+
+def ignored_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrections the merge does not apply, each with the reason."""
+    readings = clean(read_observations(spark, base_dir))
+    corrections = corr.normalise(read_table(spark, base_dir, "corrections"))
+    return corr.merge(readings, corrections)[1]
+
+
+def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded CSV lines rejected by the loader, with file, line number, text and reason."""
+    return csv_upload.quarantine(csv_upload.parse_lines(read_table(spark, base_dir, "csv_lines")))

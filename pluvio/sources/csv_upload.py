@@ -35,7 +35,8 @@ def _trim(c: Column) -> Column:
 
 def _cell(fields: Column, names: Column, name: str) -> Column:
     """Trimmed text of the field the header places at ``name``; null for a missing-value token."""
-    raw = F.try_element_at(fields, F.array_position(names, F.lit(name)).cast("int"))
+    pos = F.array_position(names, F.lit(name)).cast("int")
+    raw = F.when(pos > 0, F.try_element_at(fields, pos))
     text = _trim(F.regexp_replace(_trim(raw), r'^"(.*)"$', "$1"))
     return F.when(~F.lower(text).isin(NULL_TOKENS), text)
 
