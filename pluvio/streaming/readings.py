@@ -70,14 +70,13 @@ def ingest(stream: DataFrame, lateness: str = "0 seconds") -> DataFrame:
 
 
 def start_ingest(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str = "1 second") -> StreamingQuery:
     """Append new cleaned readings to ``paths.output`` exactly once; progress in ``paths.checkpoint``."""
     out = ingest(feed(spark, paths.source, max_files_per_trigger))
-    writer = (out.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", os.path.join(paths.checkpoint, "ingest")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute")
-    return writer.start(paths.output)
+    return (out.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", os.path.join(paths.checkpoint, "ingest"))
+               .trigger(processingTime=processing_time)
+               .start(paths.output))
 
 
 def _with_deadline(stream: DataFrame) -> DataFrame:
@@ -91,7 +90,11 @@ def _with_deadline(stream: DataFrame) -> DataFrame:
 def daily_region_stats(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(final daily stats per region, rows dropped as too late) of a raw stream."""
     rows = _with_deadline(stream).withWatermark("_deadline", f"{ALLOWED_LATENESS_DAYS} days")
-    on_time = rows.where(F.col("obs_id").isNotNull() & (F.col("_arrival") < F.col("_deadline")))
+    # One expression over the event-time column: Catalyst would push a plain
+    # "obs_id is not null" below the watermark, and heartbeats would then never
+    # move event time.
+    on_time = rows.where(F.when(F.col("obs_id").isNull(), F.lit(False))
+                          .otherwise(F.col("_arrival") < F.col("_deadline")))
     unique = on_time.dropDuplicates(["obs_id", "_deadline"])
     stats = (unique.where(F.col("region").isNotNull())
                    .groupBy("region", "day", "_deadline")
@@ -104,23 +107,31 @@ def daily_region_stats(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_daily_region_stats(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> list[StreamingQuery]:
+                             processing_time: str = "1 second") -> list[StreamingQuery]:
     """Start the statistics query and the late-row report; both append exactly once."""
     stats, late = daily_region_stats(feed(spark, paths.source, max_files_per_trigger))
     queries = []
     for name, df, target in [("stats", stats, paths.output), ("late", late, paths.dropped)]:
         if target is None:
             continue
-        w = (df.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", os.path.join(paths.checkpoint, name)))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start(target))
+        queries.append(df.writeStream.format("parquet").outputMode("append")
+                         .option("checkpointLocation", os.path.join(paths.checkpoint, name))
+                         .trigger(processingTime=processing_time)
+                         .start(target))
     return queries
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
-    """Wait for available-now queries to finish and surface their errors."""
+    """Process everything the feed holds now, then stop; progress stays in the checkpoint.
+
+    ``processAllAvailable`` also lets the query run the no-data micro-batch
+    that follows a watermark advance, so groups the advance completes are
+    emitted before the stop (an available-now trigger ends without it).
+    """
     for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
