@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import models
 from pluvio.schema import DIMENSIONS, INTEGER_MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES
 from pluvio.session import output_path, work_dir
-from pluvio.sources.observations import clean_expressions, read_table, readings
+from pluvio.sources.observations import clean_expressions, read_table, readings, table_path
 from pluvio.functions.labels import canonical_region, canonical_season
 
 
@@ -116,11 +116,43 @@ def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     return test.crossJoin(F.broadcast(rng))
 
 
+# Bumped whenever the comparison's models or settings change, so stored
+# comparisons made with other settings are not reused.
+COMPARISON_VERSION = "1"
+
+
+def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
+    """Digest of the input files (path, size, modification time) of some tables."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, t))
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        listing = fs.listStatus(path) if status.isDirectory() else [status]
+        for st in listing:
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+
+
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every model family on one shared split: train and test fit, or the failure."""
-    rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
-    return models.compare_models(rows, MODEL_FEATURES, MODEL_TYPES,
-                                 model_dir=output_path(spark, "compare-models"))
+    """Every model family on one shared split: train and test fit, or the failure.
+
+    The comparison fits every model, so it is stored in the work folder under
+    a fingerprint of the input files and reused by later calls (such as
+    :func:`best_model` and :func:`model_verdict`) until the input changes.
+    """
+    key = f"v{COMPARISON_VERSION}-{input_fingerprint(spark, base_dir, ['observations'])}"
+    target = os.path.join(work_dir(spark), "pluvio-output", "model-comparison", key)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, "table", "_SUCCESS"))
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
+        table = models.compare_models(rows, MODEL_FEATURES, MODEL_TYPES, model_dir=os.path.join(target, "models"))
+        table.write.mode("overwrite").parquet(os.path.join(target, "table"))
+    return spark.read.parquet(os.path.join(target, "table"))
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:

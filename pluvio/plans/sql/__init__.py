@@ -21,6 +21,11 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Full SQL of one job: the cleaned-readings CTEs followed by the job's body."""
+    """Full SQL of one job: the cleaned-readings CTEs followed by the job's body.
+
+    ``reference_sql("readings")`` gives the CTEs alone, to be followed by a body.
+    """
+    if name == "readings":
+        return _text("readings")
     body = _text(name).strip()
     return _text("readings").rstrip() + "\n" + body + "\n"

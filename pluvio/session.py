@@ -25,7 +25,7 @@ def work_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="pluvio-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir() or path
 
 
 def output_path(spark: SparkSession, name: str, base: str | None = None) -> str:

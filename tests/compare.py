@@ -51,8 +51,10 @@ def assert_same_rows(left: pd.DataFrame, right: pd.DataFrame, keys=None, rel=1e-
     def fmt(x):
         if x is None:
             return ""
-        if isinstance(x, (int, float)) and not isinstance(x, bool):
-            return f"{float(x):.9g}"
+        if isinstance(x, float) and x.is_integer() and abs(x) < 2 ** 53:
+            return str(int(x))
+        if isinstance(x, float):
+            return f"{x:.9g}"
         return str(x)
 
     def sort_key(r):
