@@ -14,8 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import (as_double, first_by_max, first_by_min, pearson_r, quantiles,
-                                      round_half_even)
+from pluvio.functions.columns import as_double, first_by_max, first_by_min, pearson_r, round_half_even
+from pluvio.operators.quantiles import exact_quantiles, measure_quantiles
 from pluvio.operators.correlation import correlation_pair
 from pluvio.operators.quality import joint_extremes
 from pluvio.operators.summary import crosstab_shares, group_means, group_spread, pivot_mean_long
@@ -36,9 +36,10 @@ def distribution_finding(df: DataFrame, measures: Sequence[str] = MEASURES) -> D
     for m in measures:
         x = as_double(m)
         entries.append(F.struct(F.lit(m).alias("variable"), F.avg(x).alias("mean"),
-                                quantiles(x, [0.5])[0].alias("median"), F.stddev_samp(x).alias("std"),
-                                F.min(x).alias("min"), F.max(x).alias("max")))
+                                F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")))
     st = df.agg(F.array(*entries).alias("_s")).select(F.inline("_s"))
+    med = measure_quantiles(df, measures, [0.5], ["median"]).drop("n")
+    st = st.join(med, "variable", "left")
     s = F.when(F.col("std") > 0, (F.col("mean") - F.col("median")) / F.col("std")).otherwise(F.lit(0.0))
     cv = F.when(F.col("mean") == 0, F.lit(0.0)).otherwise(F.try_divide(100.0 * F.col("std"), F.col("mean")))
     base = st.select("variable", s.alias("s"), cv.alias("cv"), "min", "max",
@@ -64,8 +65,10 @@ def group_spread_finding(df: DataFrame, measure: str, group: str) -> DataFrame:
     agg = spread.agg(
         first_by_max(F.col("median"), g).alias("top_region"), F.max("median").alias("_top"),
         first_by_min(F.col("median"), g).alias("bottom_region"), F.min("median").alias("_bottom"),
-        first_by_max(F.col("std"), g).alias("most_variable"), F.max("std").alias("max_std"),
-        quantiles(F.col("std"), [0.5])[0].alias("_median_std"))
+        first_by_max(F.col("std"), g).alias("most_variable"), F.max("std").alias("max_std"))
+    # One row per group in, at most one row out; the global aggregate always yields one row.
+    median_std = exact_quantiles(spread, [], "std", [0.5], ["_m"]).agg(F.max("_m").alias("_median_std"))
+    agg = agg.crossJoin(F.broadcast(median_std))
     out = agg.select("top_region", "bottom_region", (F.col("_top") - F.col("_bottom")).alias("gap"),
                      "most_variable", "max_std",
                      (F.col("max_std") > 1.5 * F.col("_median_std")).alias("variable_flag"))
@@ -202,11 +205,16 @@ def two_group_finding(df: DataFrame, measure: str, group: str, first: str, secon
     x = as_double(measure)
     g = F.col(group)
     x1, x2 = F.when(g == first, x), F.when(g == second, x)
-    q1, q2 = quantiles(x1, [0.25, 0.5, 0.75]), quantiles(x2, [0.25, 0.5, 0.75])
-    agg = df.agg(F.count(x1).alias("_n1"), F.count(x2).alias("_n2"),
-                 q1[1].alias("median1"), q2[1].alias("median2"), F.avg(x1).alias("mean1"), F.avg(x2).alias("mean2"),
-                 F.stddev_samp(x1).alias("std1"), F.stddev_samp(x2).alias("std2"),
-                 (q1[2] - q1[0]).alias("iqr1"), (q2[2] - q2[0]).alias("iqr2"))
+    moments = df.agg(F.count(x1).alias("_n1"), F.count(x2).alias("_n2"), F.avg(x1).alias("mean1"),
+                     F.avg(x2).alias("mean2"), F.stddev_samp(x1).alias("std1"), F.stddev_samp(x2).alias("std2"))
+    rows = df.where(g.isin(first, second)).select(g.alias("_g"), x.alias("_x"))
+    q = exact_quantiles(rows, ["_g"], "_x", [0.25, 0.5, 0.75], ["_q1", "_med", "_q3"])
+    # Two rows at most (one per group): folded into one row.
+    qs = q.agg(*[F.max(F.when(F.col("_g") == lvl, F.col(c))).alias(f"{c}{i}")
+                 for i, lvl in ((1, first), (2, second)) for c in ("_q1", "_med", "_q3")])
+    agg = moments.crossJoin(F.broadcast(qs)).select(
+        "_n1", "_n2", F.col("_med1").alias("median1"), F.col("_med2").alias("median2"), "mean1", "mean2",
+        "std1", "std2", (F.col("_q31") - F.col("_q11")).alias("iqr1"), (F.col("_q32") - F.col("_q12")).alias("iqr2"))
     ok = (F.col("_n1") > 0) & (F.col("_n2") > 0)
     cols = ["median1", "median2", "mean1", "mean2", "std1", "std2", "iqr1", "iqr2"]
     base = agg.select(F.when(ok, "ok").otherwise("insufficient").alias("status"),

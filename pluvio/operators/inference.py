@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pluvio.functions.columns import as_double, pearson_r, quantiles
+from pluvio.functions.columns import as_double, pearson_r
+from pluvio.operators.quantiles import exact_quantiles
 from pluvio.functions.distributions import (chi2_upper_p, f_upper_p, normal_ppf, normal_upper_p,
                                             t_two_sided_p)
 from pluvio.operators.summary import crosstab_long
@@ -85,7 +86,7 @@ def levene(df: DataFrame, measure: str, group: str) -> DataFrame:
     """
     x = as_double(measure)
     rows = df.where(F.col(group).isNotNull()).select(group, x.alias("_x")).where(F.col("_x").isNotNull())
-    med = rows.groupBy(group).agg(quantiles(F.col("_x"), [0.5])[0].alias("_med"))
+    med = exact_quantiles(rows, [group], "_x", [0.5], ["_med"]).drop("n")
     dev = rows.join(med, group).select(group, F.abs(F.col("_x") - F.col("_med")).alias("_z"))
     res = anova_from_moments(group_moments(dev, F.col("_z"), group))
     return res.select("k", "n", "f", "p_value", (F.col("p_value") > SIGNIFICANCE).alias("homogeneous"))

@@ -15,7 +15,8 @@ from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, Lon
                                ShortType, StringType, DecimalType)
 from pyspark.sql.window import Window
 
-from pluvio.functions.columns import as_double, quantiles
+from pluvio.functions.columns import as_double
+from pluvio.operators.quantiles import measure_quantiles
 from pluvio.operators.summary import level_counts
 from pluvio.schema import MEASURES
 
@@ -67,13 +68,22 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 def quartile_fences(df: DataFrame, measures: Sequence[str], k: float = 1.5) -> DataFrame:
     """One row with ``<m>__q1``, ``<m>__q3``, ``<m>__lo`` and ``<m>__hi`` for every measure."""
-    qs = df.agg(*[quantiles(as_double(m), [0.25, 0.75]).alias(f"{m}__q") for m in measures])
-    cols = []
-    for m in measures:
-        q1, q3 = F.col(f"{m}__q")[0], F.col(f"{m}__q")[1]
-        cols += [q1.alias(f"{m}__q1"), q3.alias(f"{m}__q3"),
-                 (q1 - k * (q3 - q1)).alias(f"{m}__lo"), (q3 + k * (q3 - q1)).alias(f"{m}__hi")]
-    return qs.select(*cols)
+    q = measure_quantiles(df, measures, [0.25, 0.75], ["q1", "q3"])
+    return one_row_per_measure(q, measures, ["q1", "q3"]).select(*[
+        c for m in measures for c in (
+            F.col(f"{m}__q1"), F.col(f"{m}__q3"),
+            (F.col(f"{m}__q1") - k * (F.col(f"{m}__q3") - F.col(f"{m}__q1"))).alias(f"{m}__lo"),
+            (F.col(f"{m}__q3") + k * (F.col(f"{m}__q3") - F.col(f"{m}__q1"))).alias(f"{m}__hi"))])
+
+
+def one_row_per_measure(long: DataFrame, measures: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fold a table with one row per measure into one row with ``<measure>__<column>`` columns.
+
+    The input has one row per measure, so this is an aggregate of a handful of
+    rows; a measure without a row gets nulls.
+    """
+    return long.agg(*[F.max(F.when(F.col("variable") == m, F.col(c))).alias(f"{m}__{c}")
+                      for m in measures for c in columns])
 
 
 def _outside(x: Column, m: str) -> Column:
@@ -139,8 +149,9 @@ def outlier_rows(df: DataFrame, measure: str, keep: Sequence[str], k: float = 1.
 def joint_extremes(df: DataFrame, high: str, low: str, high_p: float = 0.8, low_p: float = 0.3,
                    keep: Sequence[str] = ("obs_id",)) -> DataFrame:
     """Rows with ``high`` strictly above its ``high_p`` quantile and ``low`` strictly below its ``low_p``."""
-    q = df.agg(quantiles(as_double(high), [high_p])[0].alias("_qh"),
-               quantiles(as_double(low), [low_p])[0].alias("_ql"))
+    q = one_row_per_measure(measure_quantiles(df, [high, low], [high_p, low_p], ["_ph", "_pl"]),
+                            [high, low], ["_ph", "_pl"])
+    q = q.select(F.col(f"{high}___ph").alias("_qh"), F.col(f"{low}___pl").alias("_ql"))
     return (df.crossJoin(F.broadcast(q))
               .where((as_double(high) > F.col("_qh")) & (as_double(low) < F.col("_ql")))
               .select(*keep, high, low))

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.columns import as_double, quantiles
+from pluvio.functions.columns import as_double
+from pluvio.operators.quantiles import exact_quantiles
 from pluvio.schema import MEASURES
 
 LATE_SECONDS = 3600
@@ -102,10 +103,10 @@ def station_outlier_rows(readings: DataFrame, measure: str = "temperature_moyenn
     x = as_double(measure)
     rows = readings.where(F.col("station_id").isNotNull()).select("obs_id", "station_id", x.alias(measure)) \
         .where(F.col(measure).isNotNull())
-    q = rows.groupBy("station_id").agg(quantiles(F.col(measure), [0.25, 0.75]).alias("_q"))
+    q = exact_quantiles(rows, ["station_id"], measure, [0.25, 0.75], ["_q1", "_q3"])
     fences = q.select("station_id",
-                      (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
-                      (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"))
+                      (F.col("_q1") - k * (F.col("_q3") - F.col("_q1"))).alias("lower"),
+                      (F.col("_q3") + k * (F.col("_q3") - F.col("_q1"))).alias("upper"))
     return (rows.join(fences, "station_id")
                 .where((F.col(measure) < F.col("lower")) | (F.col(measure) > F.col("upper")))
                 .select("obs_id", "station_id", measure, "lower", "upper"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pluvio.functions.columns import (adjusted_kurtosis, adjusted_skewness, as_double,
-                                      first_by_max, first_by_min, quantiles)
+from pluvio.functions.columns import adjusted_kurtosis, adjusted_skewness, as_double, first_by_max, first_by_min
+from pluvio.operators.quantiles import exact_quantiles, measure_quantiles
 from pluvio.schema import MEASURES
 
 StatFn = Callable[[Column], list[Column]]
@@ -35,54 +35,47 @@ def per_measure(df: DataFrame, measures: Sequence[str], stats: StatFn,
     return wide.select(*by, F.inline(F.array(*[F.col(f"_m{i}") for i in range(len(measures))])))
 
 
-def describe_stats(x: Column) -> list[Column]:
-    q = quantiles(x, [0.25, 0.5, 0.75])
-    return [
-        F.count(x).alias("count"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        q[0].alias("q25"),
-        q[1].alias("median"),
-        q[2].alias("q75"),
-        F.max(x).alias("max"),
-    ]
+QUARTILES = [0.25, 0.5, 0.75]
+QUARTILE_NAMES = ["q25", "median", "q75"]
+
+
+def with_quartiles(moments: DataFrame, df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Attach exact quartiles (q25, median, q75) to a per-(by, measure) table of moments.
+
+    Both sides have one row per group and measure; a measure without values
+    keeps null quartiles.
+    """
+    q = measure_quantiles(df, measures, QUARTILES, QUARTILE_NAMES, by=by).drop("n")
+    return moments.join(q, [*by, "variable"], "left")
+
+
+def _moments(x: Column) -> list[Column]:
+    return [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max"), F.var_samp(x).alias("variance"),
+            adjusted_skewness(x).alias("skewness"), adjusted_kurtosis(x).alias("kurtosis")]
 
 
 def describe(df: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each measure."""
-    return per_measure(df, measures, describe_stats, by)
+    t = with_quartiles(per_measure(df, measures, _moments, by), df, measures, by)
+    return t.select(*by, "variable", "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def describe_shape(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """:func:`describe` plus bias-corrected skewness and excess kurtosis."""
-    return per_measure(df, measures, lambda x: describe_stats(x) + [
-        adjusted_skewness(x).alias("skewness"),
-        adjusted_kurtosis(x).alias("kurtosis"),
-    ])
+    t = with_quartiles(per_measure(df, measures, _moments), df, measures)
+    return t.select("variable", "count", "mean", "std", "min", "q25", "median", "q75", "max",
+                    "skewness", "kurtosis")
 
 
 def full_summary(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Location, spread, quartiles, shape and coefficient of variation per measure."""
-    def stats(x: Column) -> list[Column]:
-        q = quantiles(x, [0.25, 0.5, 0.75])
-        return [
-            F.count(x).alias("n"),
-            F.avg(x).alias("mean"),
-            q[1].alias("median"),
-            F.stddev_samp(x).alias("std"),
-            F.var_samp(x).alias("variance"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
-            (F.max(x) - F.min(x)).alias("range"),
-            q[0].alias("q1"),
-            q[2].alias("q3"),
-            (q[2] - q[0]).alias("iqr"),
-            adjusted_skewness(x).alias("skewness"),
-            adjusted_kurtosis(x).alias("kurtosis"),
-            F.try_divide(100.0 * F.stddev_samp(x), F.avg(x)).alias("cv"),
-        ]
-    return per_measure(df, measures, stats)
+    t = with_quartiles(per_measure(df, measures, _moments), df, measures)
+    return t.select(
+        "variable", F.col("count").alias("n"), "mean", "median", "std", "variance", "min", "max",
+        (F.col("max") - F.col("min")).alias("range"), F.col("q25").alias("q1"), F.col("q75").alias("q3"),
+        (F.col("q75") - F.col("q25")).alias("iqr"), "skewness", "kurtosis",
+        F.try_divide(100.0 * F.col("std"), F.col("mean")).alias("cv"))
 
 
 def describe_by_group(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -136,12 +129,11 @@ def group_stats(df: DataFrame, dimensions: Sequence[str], measures: Sequence[str
 def group_spread(df: DataFrame, measure: str, group: str) -> DataFrame:
     """Median, sample std, min and max of one measure per non-null group."""
     x = as_double(measure)
-    return (df.where(F.col(group).isNotNull())
-              .groupBy(group)
-              .agg(quantiles(x, [0.5])[0].alias("median"),
-                   F.stddev_samp(x).alias("std"),
-                   F.min(x).alias("min"),
-                   F.max(x).alias("max")))
+    rows = df.where(F.col(group).isNotNull()).select(group, x.alias("_x"))
+    stats = rows.groupBy(group).agg(F.stddev_samp("_x").alias("std"), F.min("_x").alias("min"),
+                                    F.max("_x").alias("max"))
+    med = exact_quantiles(rows, [group], "_x", [0.5], ["median"]).drop("n")
+    return stats.join(med, group, "left").select(group, "median", "std", "min", "max")
 
 
 def value_counts(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
