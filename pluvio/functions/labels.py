@@ -40,6 +40,25 @@ def canonical_label(c: str | Column, spellings: Mapping[str, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def label_code(c: str | Column, spellings: Mapping[str, str], levels: list[str]) -> Column:
+    """Index of the canonical label in ``levels`` (an int), or null when unknown."""
+    key = label_key(c)
+    expr = None
+    for spelling, canon in spellings.items():
+        code = levels.index(canon)
+        expr = F.when(key == spelling, F.lit(code)) if expr is None else expr.when(key == spelling, F.lit(code))
+    return expr.otherwise(F.lit(None).cast("int"))
+
+
+def label_of_code(code: str | Column, levels: list[str]) -> Column:
+    """Canonical label of a code made by :func:`label_code` (null for a null code)."""
+    c = col_of(code)
+    expr = None
+    for i, level in enumerate(levels):
+        expr = F.when(c == i, F.lit(level)) if expr is None else expr.when(c == i, F.lit(level))
+    return expr.otherwise(F.lit(None).cast("string"))
+
+
 def canonical_region(c: str | Column) -> Column:
     return canonical_label(c, REGION_SPELLINGS)
 

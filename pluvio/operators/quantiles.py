@@ -16,6 +16,13 @@ Here the work is spread instead:
 
 No task sees more than the distinct values of one bucket, whatever the size
 of a group, and only a handful of buckets per group are sorted at all.
+
+For small interactive tables a caller may pass ``max_distinct_in_task``: one
+HyperLogLog pass then estimates the distinct values per group, and if the
+largest stays below the limit the single-pass ``percentile`` aggregate is
+used, whose buffer is bounded by that estimate.  It is off by default because
+on large tables the estimate is an extra full pass that only confirms the
+distributed selection is needed.
 """
 
 from __future__ import annotations
@@ -27,17 +34,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_BUCKETS = 65536
+# A sensible limit for the opt-in single-pass path: distinct values per group
+# gathered into one task's buffer (about 100 MB of value counts).
+MAX_DISTINCT_IN_TASK = 2_000_000
+# Relative standard deviation of the distinct-value estimate, and the margin
+# kept below the limit for it.
+_DISTINCT_RSD = 0.02
+_MARGIN = 0.8
+
+
+def largest_group_distinct(vals: DataFrame, keys: Sequence[str]) -> int | None:
+    """Estimated distinct values of the largest group (one small job), or None when empty."""
+    est = vals.groupBy(*keys).agg(F.approx_count_distinct("_x", _DISTINCT_RSD).alias("_d")) \
+        .agg(F.max("_d").alias("_m")).first()
+    return None if est is None else est["_m"]
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    names: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                    max_distinct_in_task: int | None = None) -> DataFrame:
     """One row per group with a non-null value: (keys..., n, <name> for each p).
 
     ``values`` holds the group ``keys`` and the ``value`` column; nulls are
     ignored.  Groups without values are absent (callers left-join them).
+    With ``max_distinct_in_task`` set (for example :data:`MAX_DISTINCT_IN_TASK`),
+    small groups take the checked single-pass path.
     """
     keys = list(keys)
     vals = values.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    if max_distinct_in_task is not None:
+        largest = largest_group_distinct(vals, keys)
+        if largest is None or largest <= _MARGIN * max_distinct_in_task:
+            q = F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs]))
+            return vals.groupBy(*keys).agg(F.count("_x").alias("n"), q.alias("_q")).select(
+                *keys, "n", *[F.col("_q")[j].alias(name) for j, name in enumerate(names)])
+    return selected_quantiles(vals, keys, probs, names, buckets)
+
+
+def selected_quantiles(vals: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str],
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The distributed selection over non-null double values in column ``_x``."""
     freq = vals.groupBy(*keys, "_x").agg(F.count("*").alias("_c"))
     stats = freq.groupBy(*keys).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"),
                                     F.sum("_c").alias("_n"))
@@ -86,9 +122,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
 
 
 def measure_quantiles(df: DataFrame, measures: Sequence[str], probs: Sequence[float], names: Sequence[str],
-                      by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                      max_distinct_in_task: int | None = None) -> DataFrame:
     """Exact quantiles of several measures at once: (by..., variable, n, names...)."""
     entries = [F.struct(F.lit(m).alias("variable"), F.col(m).cast("double").alias("_v")) for m in measures]
     long = df.select(*by, F.inline(F.array(*entries)))
     long = long.select(*by, "variable", F.nanvl("_v", F.lit(None).cast("double")).alias("_v"))
-    return exact_quantiles(long, [*by, "variable"], "_v", probs, names, buckets)
+    return exact_quantiles(long, [*by, "variable"], "_v", probs, names, buckets, max_distinct_in_task)

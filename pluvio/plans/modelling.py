@@ -92,17 +92,17 @@ def train_xgboost(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multiple_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """OLS of temperature on all features over all complete readings."""
-    return models.multiple_regression(prepared_rows(spark, base_dir), MODEL_FEATURES)
+    return models.multiple_regression(prepared_rows(spark, base_dir, checkpoint=True), MODEL_FEATURES)
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """R2, RMSE and MAE of the all-readings OLS fit."""
-    return models.regression_metrics(prepared_rows(spark, base_dir), MODEL_FEATURES)
+    return models.regression_metrics(prepared_rows(spark, base_dir, checkpoint=True), MODEL_FEATURES)
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features of the all-readings OLS fit ranked by |coefficient|."""
-    return models.coefficient_importance(prepared_rows(spark, base_dir), MODEL_FEATURES)
+    return models.coefficient_importance(prepared_rows(spark, base_dir, checkpoint=True), MODEL_FEATURES)
 
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def score_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request scored with the all-readings linear temperature model."""
     r = readings(spark, base_dir)
     codes = models.label_codes(r)
-    rows = models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, codes=codes)
+    rows = spread_for_training(models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, codes=codes))
     coefs = models.ols_coefficients(rows, MODEL_FEATURES)
     req = request_features(read_table(spark, base_dir, "score_requests"))
     return models.score_inputs(req, coefs, codes, INTEGER_MEASURES, DIMENSIONS)

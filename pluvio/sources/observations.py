@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType,
                                StructField, StructType, TimestampNTZType, ArrayType)
 
-from pluvio.functions.labels import canonical_region, canonical_season
-from pluvio.schema import CLEAN_COLUMNS, MEASURES, VALID_RANGES
+from pluvio.functions.labels import (canonical_region, canonical_season, label_code, label_of_code)
+from pluvio.schema import (CLEAN_COLUMNS, MEASURES, REGION_SPELLINGS, REGIONS, SEASON_SPELLINGS, SEASONS,
+                           VALID_RANGES)
 
 OBSERVATIONS_SCHEMA = StructType([
     StructField("obs_id", LongType()),
@@ -151,12 +152,27 @@ def clean_columns(df: DataFrame) -> DataFrame:
 def clean_observations(raw: DataFrame) -> DataFrame:
     """One row per reading: copies removed, labels canonical, invalid measures null.
 
-    Re-delivered copies are identical, so deduplicating on ``obs_id`` alone is
-    enough; it shuffles once on ``obs_id`` (copies are few per key, so there is
-    no hot key), after a map-side partial aggregation that already drops copies
-    within a partition.  Catalyst prunes every column the caller does not use.
+    Re-delivered copies are identical, so cleaning each row and then keeping
+    one row per ``obs_id`` gives the same readings as the other way round.
+    Labels are carried through the deduplication as small integer codes, so
+    every kept column is fixed-width and Spark uses a hash aggregate with a
+    map-side partial aggregation (copies collapse inside their task, and a
+    much-copied reading never becomes a hot key) instead of sorting all rows
+    twice.  Catalyst prunes every column the caller does not use, down to the
+    Parquet scan.
     """
-    return clean_columns(raw.dropDuplicates(["obs_id"])).select(*CLEAN_COLUMNS)
+    coded = raw.select(
+        "obs_id", "station_id", "observed_at", "received_at",
+        *[_valid_measure(m).alias(m) for m in MEASURES],
+        label_code("region", REGION_SPELLINGS, REGIONS).alias("_region"),
+        label_code("saison", SEASON_SPELLINGS, SEASONS).alias("_saison"))
+    kept = [c for c in coded.columns if c != "obs_id"]
+    dedup = coded.groupBy("obs_id").agg(*[F.first(c).alias(c) for c in kept])
+    return dedup.select(
+        "obs_id", "station_id", "observed_at", "received_at", *MEASURES[:3],
+        label_of_code("_region", REGIONS).alias("region"),
+        label_of_code("_saison", SEASONS).alias("saison"),
+        "temperature_moyenne").select(*CLEAN_COLUMNS)
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
