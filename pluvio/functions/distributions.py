@@ -185,21 +185,3 @@ def normal_ppf(p: Column) -> Column:
     qu = F.sqrt(-2.0 * F.log(1.0 - p))
     upper = -_horner(_C, qu) / (_horner(_D, qu) * qu + 1.0)
     return F.when(p < _P_LOW, lower).when(p > 1.0 - _P_LOW, upper).otherwise(central)
-
-
-def normal_ppf_py(p: float) -> float:
-    """Plain-Python twin of :func:`normal_ppf` (for checks and small inputs)."""
-    def horner(cs, x):
-        acc = cs[0]
-        for c in cs[1:]:
-            acc = acc * x + c
-        return acc
-    if p < _P_LOW:
-        q = math.sqrt(-2.0 * math.log(p))
-        return horner(_C, q) / (horner(_D, q) * q + 1.0)
-    if p > 1.0 - _P_LOW:
-        q = math.sqrt(-2.0 * math.log(1.0 - p))
-        return -horner(_C, q) / (horner(_D, q) * q + 1.0)
-    q = p - 0.5
-    r = q * q
-    return horner(_A, r) * q / (horner(_B, r) * r + 1.0)

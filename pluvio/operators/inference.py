@@ -25,7 +25,6 @@ from pluvio.operators.quantiles import exact_quantiles
 from pluvio.functions.distributions import (chi2_upper_p, f_upper_p, normal_ppf, normal_upper_p,
                                             t_two_sided_p)
 from pluvio.operators.summary import crosstab_long
-from pluvio.schema import MEASURES
 
 SIGNIFICANCE = 0.05
 

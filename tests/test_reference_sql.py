@@ -54,6 +54,7 @@ KEYS = {
     "daily_region_means": ["region", "day"],
     "label_encode": ["feature", "level"],
     "train_test_split": ["obs_id"],
+    "correction_conflicts": ["obs_id", "column_name", "corrected_at"],
 }
 
 
