@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 65536
+DEFAULT_BUCKETS = 4096
 # A sensible limit for the opt-in single-pass path: distinct values per group
 # gathered into one task's buffer (about 100 MB of value counts).
 MAX_DISTINCT_IN_TASK = 2_000_000
