@@ -123,3 +123,27 @@ def period_means(readings: DataFrame, group: str, period: str, measures: Sequenc
                     .select(group, p.alias(period), *[as_double(m).alias(m) for m in measures])
                     .groupBy(group, period)
                     .agg(F.count("*").alias("n"), *[F.avg(m).alias(m) for m in measures]))
+
+
+def station_monthly_anomalies(readings: DataFrame, stations: DataFrame,
+                              measure: str = "temperature_moyenne") -> DataFrame:
+    """Per listed station and calendar month: its mean of ``measure`` minus its region's mean for that month.
+
+    The station's region is the one in the station list.  Readings are
+    aggregated per (station, month) and per (region, month) first; only those
+    small tables are joined.
+    """
+    x = as_double(measure)
+    month = F.month("observed_at").cast("int")
+    per_station = (readings.where(F.col("station_id").isNotNull())
+                           .select("station_id", month.alias("month"), x.alias("_x"))
+                           .groupBy("station_id", "month")
+                           .agg(F.count("_x").alias("n"), F.avg("_x").alias("station_mean")))
+    per_region = (readings.where(F.col("region").isNotNull())
+                          .select("region", month.alias("month"), x.alias("_x"))
+                          .groupBy("region", "month").agg(F.avg("_x").alias("region_mean")))
+    listed = stations.select("station_id", "region").where(F.col("station_id").isNotNull())
+    return (per_station.join(listed, "station_id")
+                       .join(per_region, ["region", "month"], "left")
+                       .select("station_id", "month", "region", "n", "station_mean", "region_mean",
+                               (F.col("station_mean") - F.col("region_mean")).alias("anomaly")))

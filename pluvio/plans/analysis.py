@@ -358,6 +358,11 @@ def station_outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return stations.station_outlier_rows(readings(spark, base_dir))
 
 
+def station_monthly_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listed station's monthly mean temperature against its region's climatology."""
+    return stations.station_monthly_anomalies(readings(spark, base_dir), read_table(spark, base_dir, "stations"))
+
+
 def monthly_region_climatology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of each measure per region and calendar month."""
     return stations.period_means(readings(spark, base_dir), "region", "month")

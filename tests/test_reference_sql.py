@@ -55,6 +55,7 @@ KEYS = {
     "label_encode": ["feature", "level"],
     "train_test_split": ["obs_id"],
     "correction_conflicts": ["obs_id", "column_name", "corrected_at"],
+    "station_monthly_anomalies": ["station_id", "month"],
 }
 
 
