@@ -8,13 +8,15 @@ so a lost executor recomputes from the checkpoint, not from the raw feed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators import models
-from pluvio.schema import DIMENSIONS, INTEGER_MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES
+from pluvio.schema import (DIMENSIONS, INTEGER_MEASURES, MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES,
+                           READING_COLUMNS)
 from pluvio.session import output_path, work_dir
 from pluvio.sources.observations import clean_expressions, read_table, readings, table_path
 from pluvio.functions.labels import canonical_region, canonical_season
@@ -123,7 +125,6 @@ COMPARISON_VERSION = "1"
 
 def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
     """Digest of the input files (path, size, modification time) of some tables."""
-    import hashlib
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
@@ -200,7 +201,6 @@ def prediction_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _spec_error(model_type, target, features) -> str | None:
     """Why a training request cannot be trained, or None when it is valid."""
-    from pluvio.schema import MEASURES, READING_COLUMNS
     if model_type not in MODEL_TYPES:
         return f"unknown model type: {model_type!r}"
     if target not in MEASURES:
@@ -221,7 +221,6 @@ def prepared_requests(requests: DataFrame, codes: DataFrame) -> DataFrame:
     Labels are canonicalised and coded; numbers are validated like readings.
     A null or invalid value becomes 0 and sets ``<column>__default``.
     """
-    from pluvio.schema import MEASURES
     raw = requests.select("request_id", "spec_id", *[F.col(f"inputs.{c}").alias(c) for c in MEASURES + DIMENSIONS])
     clean = clean_expressions()
     valid = raw.select("request_id", "spec_id", *[clean[c].alias(c) for c in MEASURES + DIMENSIONS])
@@ -243,7 +242,6 @@ def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None =
     checkpointed readings.  Models are saved under ``out_dir``; invalid specs
     and unavailable learners are written to ``out_dir/spec_errors``.
     """
-    from pluvio.schema import READING_COLUMNS
     target_dir = out_dir or output_path(spark, "train-and-predict")
     work_dir(spark)
     r = spread_for_training(readings(spark, base_dir))

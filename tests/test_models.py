@@ -113,3 +113,30 @@ def test_prediction_band_bounds(spark):
                                    "request_id long, prediction double")
     band = {r["request_id"]: r["band"] for r in models.prediction_band(scored, readings).collect()}
     assert band == {1: "typical", 2: "high", 3: "low", 4: None}
+
+
+def test_train_and_predict_rows_and_defaults(spark, sf0001):
+    import tempfile
+    from pluvio.sources.observations import read_table
+    out = modelling.train_and_predict(spark, sf0001, out_dir=tempfile.mkdtemp(prefix="pluvio-tp-"))
+    got = {r["request_id"]: r for r in out.collect()}
+    specs = {r["spec_id"]: r for r in read_table(spark, sf0001, "model_specs").collect()}
+    trainable = set()
+    for sid, s in specs.items():
+        feats = list(s["features"]) if s["features"] is not None else \
+            [c for c in modelling.READING_COLUMNS if c != s["target"]]
+        ok = modelling._spec_error(s["model_type"], s["target"], feats) is None
+        if ok and (s["model_type"] != "xgboost" or importlib.util.find_spec("xgboost") is not None):
+            trainable.add(sid)
+    reqs = read_table(spark, sf0001, "score_requests").collect()
+    expected = {r["request_id"] for r in reqs if r["spec_id"] in trainable}
+    assert set(got) == expected
+    assert all(r["prediction"] is not None for r in got.values())
+    by_id = {r["request_id"]: r for r in reqs}
+    for rid, row in got.items():
+        spec = specs[row["spec_id"]]
+        feats = list(spec["features"]) if spec["features"] is not None else \
+            [c for c in modelling.READING_COLUMNS if c != spec["target"]]
+        missing = any(by_id[rid]["inputs"][f] is None for f in feats)
+        if missing:
+            assert row["defaulted"], rid
