@@ -56,23 +56,44 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.train_test_split(prepared_rows(spark, base_dir)).select("obs_id", "split")
 
 
-def _train(spark: SparkSession, base_dir: str, model_type: str, out_dir: str | None = None) -> DataFrame:
-    rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
-    target = out_dir or output_path(spark, f"model-{model_type}")
-    model, metrics, scored = models.train_and_evaluate(rows, MODEL_FEATURES, model_type,
-                                                       model_path=os.path.join(target, "model"))
-    if model_type != "linear":
-        models.feature_importances(model, MODEL_FEATURES).write.mode("overwrite").parquet(
-            os.path.join(target, "feature_importances"))
-    else:
-        scored.where(F.col("split") == "test").select("obs_id", F.col("label").alias("actual"),
-                                                       F.col("prediction").alias("predicted")) \
-            .write.mode("overwrite").parquet(os.path.join(target, "test_predictions"))
-    return metrics
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def model_run(spark: SparkSession, base_dir: str, model_type: str) -> str:
+    """Folder of the fitted temperature model of one family on the standard split.
+
+    The folder holds ``model``, ``metrics`` (train and test fit) and, for trees,
+    ``feature_importances`` or, for the linear model, ``test_predictions``.  It
+    is keyed by the model family and a fingerprint of the input files, so
+    every job that needs this fit (the train jobs and the comparison) reuses
+    it until the input changes; a missing or unfinished folder is refitted.
+    """
+    key = f"v{MODEL_RUN_VERSION}-{input_fingerprint(spark, base_dir, ['observations'])}"
+    target = os.path.join(work_dir(spark), "pluvio-output", "model-runs", key, model_type)
+    if not _exists(spark, os.path.join(target, "metrics", "_SUCCESS")):
+        rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
+        model, metrics, scored = models.train_and_evaluate(rows, MODEL_FEATURES, model_type,
+                                                           model_path=os.path.join(target, "model"))
+        if model_type != "linear":
+            models.feature_importances(model, MODEL_FEATURES).write.mode("overwrite").parquet(
+                os.path.join(target, "feature_importances"))
+        else:
+            scored.where(F.col("split") == "test").select(
+                "obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted")) \
+                .write.mode("overwrite").parquet(os.path.join(target, "test_predictions"))
+        metrics.write.mode("overwrite").parquet(os.path.join(target, "metrics"))
+    return target
+
+
+def _train(spark: SparkSession, base_dir: str, model_type: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(model_run(spark, base_dir, model_type), "metrics"))
 
 
 def train_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    """OLS on the training split; train and test metrics. Saves the model and test predictions."""
+    """OLS on the training split; train and test metrics. Keeps the model and test predictions."""
     return _train(spark, base_dir, "linear")
 
 
@@ -109,18 +130,15 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split temperatures beside the linear model's predictions, with their joint range."""
-    rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
-    _, _, scored = models.train_and_evaluate(rows, MODEL_FEATURES, "linear")
-    test = scored.where(F.col("split") == "test").select(
-        "obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    test = spark.read.parquet(os.path.join(model_run(spark, base_dir, "linear"), "test_predictions"))
     rng = test.agg(F.min(F.least("actual", "predicted")).alias("lo"),
                    F.max(F.greatest("actual", "predicted")).alias("hi"))
     return test.crossJoin(F.broadcast(rng))
 
 
-# Bumped whenever the comparison's models or settings change, so stored
-# comparisons made with other settings are not reused.
-COMPARISON_VERSION = "1"
+# Bumped whenever the models or their settings change, so stored fits made
+# with other settings are not reused.
+MODEL_RUN_VERSION = "1"
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
@@ -141,19 +159,22 @@ def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) ->
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every model family on one shared split: train and test fit, or the failure.
 
-    The comparison fits every model, so it is stored in the work folder under
-    a fingerprint of the input files and reused by later calls (such as
-    :func:`best_model` and :func:`model_verdict`) until the input changes.
+    Each family's fit is the stored model run of :func:`model_run` (fitted
+    once per input and reused), so the comparison, :func:`best_model` and
+    :func:`model_verdict` retrain nothing the train jobs already fitted.
     """
-    key = f"v{COMPARISON_VERSION}-{input_fingerprint(spark, base_dir, ['observations'])}"
-    target = os.path.join(work_dir(spark), "pluvio-output", "model-comparison", key)
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, "table", "_SUCCESS"))
-    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
-        rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
-        table = models.compare_models(rows, MODEL_FEATURES, MODEL_TYPES, model_dir=os.path.join(target, "models"))
-        table.write.mode("overwrite").parquet(os.path.join(target, "table"))
-    return spark.read.parquet(os.path.join(target, "table"))
+    rows = []
+    for mt in MODEL_TYPES:
+        try:
+            metrics = {r["split"]: r for r in spark.read.parquet(
+                os.path.join(model_run(spark, base_dir, mt), "metrics")).collect()}
+            tr, te = metrics.get("train"), metrics.get("test")
+            rows.append((mt, tr["r2"] if tr else None, te["r2"] if te else None,
+                         te["rmse"] if te else None, te["mae"] if te else None, None))
+        except (models.LearnerUnavailable, models.InvalidSpec) as err:
+            rows.append((mt, None, None, None, None, str(err)))
+    return spark.createDataFrame(rows, "model string, train_r2 double, test_r2 double, rmse double, "
+                                       "mae double, error string")
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
