@@ -116,39 +116,45 @@ def train_test_split(rows: DataFrame, key: str = "obs_id", seed: int = DEFAULT_S
 def estimator(model_type: str, params: Mapping | None = None, seed: int = DEFAULT_SEED):
     """MLlib regressor for a model family and its hyper-parameters.
 
-    ``params`` keys: n_estimators, max_depth (None = unlimited), learning_rate.
-    The linear model ignores them.
+    ``params`` keys: n_estimators, max_depth (None = unlimited), learning_rate;
+    see :func:`effective_params`.  The linear model ignores them.
     """
-    params = dict(params or {})
     if model_type == "linear":
         return LinearRegression(featuresCol="features", labelCol="label", solver="normal",
                                 regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
+    if model_type not in MODEL_TYPES:
+        raise InvalidSpec(f"unknown model type: {model_type!r}")
+    p = effective_params(model_type, params)
     if model_type == "random_forest":
-        depth = params.get("max_depth")
-        return RandomForestRegressor(featuresCol="features", labelCol="label",
-                                     numTrees=int(params.get("n_estimators") or DEFAULT_TREES),
-                                     maxDepth=MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH),
-                                     featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                     cacheNodeIds=True, maxMemoryInMB=1024, seed=seed)
+        return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p["n_estimators"],
+                                     maxDepth=p["max_depth"], featureSubsetStrategy="all", subsamplingRate=1.0,
+                                     bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024, seed=seed)
     if model_type == "gradient_boosting":
-        depth = params.get("max_depth", DEFAULT_BOOST_DEPTH)
         return GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
-                            maxIter=int(params.get("n_estimators") or DEFAULT_TREES),
-                            maxDepth=MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH),
-                            stepSize=float(params.get("learning_rate") or DEFAULT_LEARNING_RATE),
+                            maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
                             cacheNodeIds=True, maxMemoryInMB=1024, seed=seed)
-    if model_type == "xgboost":
-        try:
-            from xgboost.spark import SparkXGBRegressor
-        except ImportError as err:
-            raise LearnerUnavailable(
-                "xgboost is not installed: the regularised boosting learner is unavailable") from err
+    try:
+        from xgboost.spark import SparkXGBRegressor
+    except ImportError as err:
+        raise LearnerUnavailable(
+            "xgboost is not installed: the regularised boosting learner is unavailable") from err
+    return SparkXGBRegressor(features_col="features", label_col="label", n_estimators=p["n_estimators"],
+                             max_depth=p["max_depth"], learning_rate=p["learning_rate"])
+
+
+def effective_params(model_type: str, params: Mapping | None) -> dict:
+    """Hyper-parameters a family actually uses, defaults filled in (``max_depth`` None = unlimited)."""
+    params = dict(params or {})
+    if model_type == "random_forest":
+        depth = params.get("max_depth")
+        return {"n_estimators": int(params.get("n_estimators") or DEFAULT_TREES),
+                "max_depth": MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH)}
+    if model_type in ("gradient_boosting", "xgboost"):
         depth = params.get("max_depth", DEFAULT_BOOST_DEPTH)
-        return SparkXGBRegressor(features_col="features", label_col="label",
-                                 n_estimators=int(params.get("n_estimators") or DEFAULT_TREES),
-                                 max_depth=0 if depth is None else int(depth),
-                                 learning_rate=float(params.get("learning_rate") or DEFAULT_LEARNING_RATE))
-    raise InvalidSpec(f"unknown model type: {model_type!r}")
+        return {"n_estimators": int(params.get("n_estimators") or DEFAULT_TREES),
+                "max_depth": MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH),
+                "learning_rate": float(params.get("learning_rate") or DEFAULT_LEARNING_RATE)}
+    return {}
 
 
 def fit(rows: DataFrame, features: Sequence[str], model_type: str, params: Mapping | None = None,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,6 +256,19 @@ def prepared_requests(requests: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.select(*cols)
 
 
+def is_standard_spec(spec, features: list[str], params: dict) -> bool:
+    """Whether a training request asks exactly for the standard temperature model of its family.
+
+    Such a request is served by the stored fit of :func:`model_run` (same
+    target, features in the same order, split, seed and hyper-parameters).
+    """
+    return (spec["target"] == MODEL_TARGET and features == list(MODEL_FEATURES)
+            and int(spec["split_seed"]) == models.DEFAULT_SEED
+            and float(spec["test_size"]) == models.DEFAULT_TEST_SIZE
+            and models.effective_params(spec["model_type"], params)
+            == models.effective_params(spec["model_type"], {}))
+
+
 def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the model each valid training request names and score that spec's scoring requests.
 
@@ -277,11 +291,15 @@ def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None =
         if err is None:
             try:
                 params = models.parse_params(spec["params"])
-                rows = models.training_rows(r, spec["target"], features, codes=codes)
-                rows = rows.withColumn("split", models.split_column(
-                    "obs_id", int(spec["split_seed"]), float(spec["test_size"])))
-                model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"],
-                                   params, int(spec["split_seed"]))
+                if is_standard_spec(spec, features, params):
+                    model = PipelineModel.load(
+                        os.path.join(model_run(spark, base_dir, spec["model_type"]), "model"))
+                else:
+                    rows = models.training_rows(r, spec["target"], features, codes=codes)
+                    rows = rows.withColumn("split", models.split_column(
+                        "obs_id", int(spec["split_seed"]), float(spec["test_size"])))
+                    model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"],
+                                       params, int(spec["split_seed"]))
                 model.write().overwrite().save(os.path.join(target_dir, f"spec-{spec['spec_id']}"))
             except (models.LearnerUnavailable, models.InvalidSpec, ValueError) as e:
                 err = str(e)
