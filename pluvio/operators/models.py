@@ -128,11 +128,11 @@ def estimator(model_type: str, params: Mapping | None = None, seed: int = DEFAUL
     if model_type == "random_forest":
         return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=p["n_estimators"],
                                      maxDepth=p["max_depth"], featureSubsetStrategy="all", subsamplingRate=1.0,
-                                     bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024, seed=seed)
+                                     bootstrap=True, cacheNodeIds=True, seed=seed)
     if model_type == "gradient_boosting":
         return GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
                             maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
-                            cacheNodeIds=True, maxMemoryInMB=1024, seed=seed)
+                            cacheNodeIds=True, seed=seed)
     try:
         from xgboost.spark import SparkXGBRegressor
     except ImportError as err:
