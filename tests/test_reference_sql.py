@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows
-from pluvio.plans import analysis, ingest, modelling
+from pluvio.plans import analysis, ingest, modelling, reports
 from pluvio.plans.sql import available, reference_sql
 
 TABLES = ["observations", "stations", "corrections", "csv_lines", "score_requests", "model_specs"]
@@ -56,11 +56,12 @@ KEYS = {
     "train_test_split": ["obs_id"],
     "correction_conflicts": ["obs_id", "column_name", "corrected_at"],
     "station_monthly_anomalies": ["station_id", "month"],
+    "summary_report": ["section", "item", "variable", "statistic"],
 }
 
 
 def job(name):
-    for module in (analysis, modelling, ingest):
+    for module in (analysis, modelling, ingest, reports):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
