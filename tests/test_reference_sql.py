@@ -57,6 +57,7 @@ KEYS = {
     "correction_conflicts": ["obs_id", "column_name", "corrected_at"],
     "station_monthly_anomalies": ["station_id", "month"],
     "summary_report": ["section", "item", "variable", "statistic"],
+    "full_report": ["section"],
 }
 
 
