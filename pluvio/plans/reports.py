@@ -20,7 +20,7 @@ from pluvio.operators import correlation, distribution, findings, quality, summa
 from pluvio.plans.analysis import test_results
 from pluvio.schema import DIMENSIONS, MEASURES, READING_COLUMNS
 from pluvio.session import output_path, work_dir
-from pluvio.sources.observations import clean_columns, read_observations, readings
+from pluvio.sources.observations import clean_observations, read_observations, readings
 
 
 def checkpointed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def filtered_readings_json(spark: SparkSession, base_dir: str, region: str | Non
         cond = cond & (canonical_region("region") == region)
     if saison is not None:
         cond = cond & (canonical_season("saison") == saison)
-    matches = clean_columns(raw.where(cond).dropDuplicates(["obs_id"]))
+    matches = clean_observations(raw.where(cond))
     n = matches.agg(F.count("*").alias("n_match"))
     doc = F.to_json(F.struct(*[F.col(c) for c in READING_COLUMNS]), {"ignoreNullFields": "false"})
     first = matches.orderBy("obs_id").limit(limit).select("obs_id", doc.alias("json"))
@@ -133,8 +133,11 @@ def _chart(r: DataFrame, chart: str, variable: str) -> tuple[DataFrame, DataFram
     if chart == "stacked_region_season":
         return summary.crosstab_long(r, "region", "saison"), findings.crosstab_finding(r, "region", "saison")
     if chart == "mean_heatmap_region_season":
-        return (summary.pivot_mean_long(r, "region", "saison", variable),
-                findings.grid_finding(r, "region", "saison", variable))
+        grid = findings.grid_finding(r, "region", "saison", variable)
+        message = F.format_string("In %s, %s is highest (%.2f) and %s lowest (%.2f).", F.col("saison"),
+                                  F.col("top_region"), F.col("top_value"), F.col("bottom_region"),
+                                  F.col("bottom_value"))
+        return summary.pivot_mean_long(r, "region", "saison", variable), grid.select("*", message.alias("message"))
     if chart == "rain_wind_bubble":
         return (distribution.bubble_points(r, "precipitations", "vitesse_vent", "humidite", "region", "saison"),
                 findings.joint_extreme_finding(r, "precipitations", "vitesse_vent"))
