@@ -23,10 +23,20 @@ from pyspark.sql import functions as F
 SPACE = "\\t-\\r \x85\xa0  -     　"
 _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _UNCLEAR = f" [{SPACE}]|[{SPACE}] ".replace("\\t-\\r", "\\x09-\\x0d")
+_WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LONG_WORD = 64
 _BATCH_BYTES = 8 << 20
 
 
+def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """The text in parts of about ``size`` characters, each ending with a whole word."""
+    start = 0
+    while len(text) - start > size and (cut := _WORD_END.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges of ``data`` that begin at ``starts``, one after another."""
     ends = np.cumsum(lengths)
