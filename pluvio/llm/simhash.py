@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.components import components
@@ -134,3 +134,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
     linked = members.join(smallest, "component").select("fp", "smallest")
     named = firsts.join(linked, "fp", "left").select("fp", F.coalesce("smallest", "first").alias("component_id"))
     return rows.join(named, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3, seed: int = 42, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of near-duplicates, with all its columns.
+
+    A null id counts as larger than any other.  Rows that are equal in all
+    columns are one row.
+    """
+    values = [docs[name] for name in docs.columns]
+    keyed = docs.select("*", F.xxhash64(*values).alias("_row_a"), F.xxhash64(F.lit(1), *values).alias("_row_b"))
+    rows = keyed.select(F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), "_row_a", "_row_b").alias("row"),
+                        F.col(text_col).alias("text"))
+    groups = near_duplicates(rows, shingle_words, distance, seed, "row", "text")
+    chosen = groups.where("row = component_id").select("row._row_a", "row._row_b").distinct()
+    equal = Window.partitionBy("_row_a", "_row_b").orderBy("_row_a")
+    return keyed.join(chosen, ["_row_a", "_row_b"], "left_semi").withColumn("_copy", F.row_number().over(equal)).where(
+        "_copy = 1").select(*docs.columns)

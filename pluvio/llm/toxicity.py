@@ -110,21 +110,21 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, buckets: int, factors:
     return Machine(float(bias), table)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most_rows: int = 12_000,
-                 buckets: int = 1 << 20, factors: int = 4, least_texts: int = 3, least_z: float = 4.0, epochs: int = 20,
-                 seed: int = 7) -> Machine:
-    """Fit on the labelled texts, or on about ``most_rows`` of them chosen by a hash of the text.
-    ``buckets`` is a power of two.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                 most_rows: int = 12_000, buckets: int = 1 << 20, factors: int = 4, least_texts: int = 3, least_z: float = 4.0,
+                 epochs: int = 20, seed: int = 7) -> Machine:
+    """Fit on the labelled documents, or on about ``most_rows`` of them chosen by a hash of their ids.
 
-    Rows whose text or label is null are left out.  Only the hashed terms of the
+    Rows whose id, text or label is null are left out, and rows that share an id
+    count once.  ``buckets`` is a power of two.  Only the hashed terms of the
     chosen rows reach the driver.  Without rows of both labels every text gets
     the share of label 1, at least 0.001.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "text is not null and label is not null")
-    share = most_rows / max(1, rows.count())
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().groupBy("id").agg(
+        F.max("label").alias("label"))
+    share = most_rows / max(1, known.count())
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     @F.arrow_udf("binary")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -132,7 +132,10 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         for texts in batches:
             yield pa.array([terms(t.as_py()).tobytes() for t in texts], pa.binary())
 
-    found = rows.select("label", hashed("text").alias("terms")).toArrow().sort_by([("label", "ascending"), ("terms", "ascending")])
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
+    # about most_rows ids and labels, whatever the data
+    rows = texts.join(F.broadcast(known), "id").select("id", "label", hashed("text").alias("terms"))
+    found = rows.groupBy("id").agg(F.max("label").alias("label"), F.min("terms").alias("terms")).toArrow().sort_by("id")
     examples = [np.frombuffer(t, np.int32) for t in found["terms"].to_pylist()]
     return _fit(examples, found["label"].to_numpy().astype(np.float64), buckets, factors,
                 least_texts, least_z, epochs, seed)
