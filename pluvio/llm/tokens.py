@@ -25,7 +25,8 @@ _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _UNCLEAR = f" [{SPACE}]|[{SPACE}] ".replace("\\t-\\r", "\\x09-\\x0d")
 _WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LONG_WORD = 64
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 32 << 20
+_AT_ONCE = 1 << 19
 
 
 def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
@@ -50,7 +51,7 @@ class WordEncoder:
     one token, which no word without ``mark`` can give.
     """
 
-    def __init__(self, path: str, keeps_space: bool, joint: str, mark: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, keeps_space: bool, joint: str, mark: str, most_words: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -82,11 +83,9 @@ class WordEncoder:
         known = self._known
         new = [w for w in words if w not in known]
         if new:
-            if len(known) > self._most_words:
-                known.clear()
-                new = words
             fresh = self._learn(list(dict.fromkeys(new)))
-            known.update((w, ids) for w, ids in fresh.items() if len(w) <= _LONG_WORD)
+            if len(known) < self._most_words:  # frequent words come early, so the first ones serve best
+                known.update((w, ids) for w, ids in fresh.items() if len(w) <= _LONG_WORD)
             return [known[w] if w in known else fresh[w] for w in words]
         return [known[w] for w in words]
 
@@ -101,11 +100,18 @@ class WordEncoder:
         at[offsets[:-1] - offsets[0]] = len(coded.dictionary) + np.arange(len(texts))
         at = np.insert(at, offsets[1:] - offsets[0], len(stored) - 1)
         lengths = np.fromiter(map(len, stored), np.int64, len(stored)) // 4
-        starts = np.cumsum(lengths) - lengths
-        ids = gather(np.frombuffer(b"".join(stored), "<u4"), starts[at], lengths[at])
-        last = offsets[1:] - offsets[0] + np.arange(len(texts))
-        ends = np.concatenate(([0], np.cumsum(lengths[at])[last])) * 4
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+        starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(stored), "<u4")
+        ends, parts, row = offsets[1:] - offsets[0] + np.arange(1, len(texts) + 1), [], 0
+        while row < len(texts):
+            first = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, first + _AT_ONCE, "right")))
+            words = at[first:ends[stop - 1]]
+            sizes = lengths[words]
+            cuts = np.concatenate(([0], np.cumsum(sizes)[ends[row:stop] - first - 1])) * 4
+            parts.append(pa.Array.from_buffers(pa.binary(), stop - row, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(
+                gather(data, starts[words], sizes))]))
+            row = stop
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end: bytes) -> pa.Array:
         """Binary ids of each text, followed by ``end``."""
