@@ -80,13 +80,13 @@ def anova_all(df: DataFrame, measures: Sequence[str], groupings: Sequence[str])
 def levene(df: DataFrame, measure: str, group: str) -> DataFrame:
     """Brown-Forsythe test of equal variances: ANOVA of |x - group median|.
 
-    Group medians form a table with one row per group, joined back to the
-    rows; adaptive execution broadcasts it when small.
+    Group medians form a table with one row per level of the label, which is
+    broadcast to the rows.
     """
     x = as_double(measure)
     rows = df.where(F.col(group).isNotNull()).select(group, x.alias("_x")).where(F.col("_x").isNotNull())
     med = exact_quantiles(rows, [group], "_x", [0.5], ["_med"]).drop("n")
-    dev = rows.join(med, group).select(group, F.abs(F.col("_x") - F.col("_med")).alias("_z"))
+    dev = rows.join(F.broadcast(med), group).select(group, F.abs(F.col("_x") - F.col("_med")).alias("_z"))
     res = anova_from_moments(group_moments(dev, F.col("_z"), group))
     return res.select("k", "n", "f", "p_value", (F.col("p_value") > SIGNIFICANCE).alias("homogeneous"))
 
@@ -153,7 +153,9 @@ def simple_regression(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) ->
     rmse = F.when(ok, F.sqrt(F.greatest(F.col("syy") * (1 - r2) / n, F.lit(0.0))))
     base = m.select(*by, "n", slope.alias("slope"), intercept.alias("intercept"), r.alias("r"),
                     r2.alias("r2"), rmse.alias("rmse"))
-    tstat = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    # a perfect fit has no finite statistic
+    tstat = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col("r") * F.col("r")))
+    tstat = F.coalesce(tstat, F.lit(0.0))
     p = F.when(F.col("r").isNull(), F.lit(None).cast("double")) \
         .when(F.abs(F.col("r")) >= 1.0, F.lit(0.0)) \
         .otherwise(t_two_sided_p(tstat, (F.col("n") - 2).cast("double")))
@@ -204,6 +206,8 @@ _SIGMA_LARGE = [-0.4803, -0.082676, 0.0030302]
 _GAMMA_SMALL = [-2.273, 0.459]
 # Royston's p-value is calibrated up to this many values.
 _P_CALIBRATED_MAX_N = 5000
+# Ranks of one value that a task expands at once.
+_RUN = 100_000
 
 
 def _poly(coeffs: Sequence[float], x: Column) -> Column:
@@ -230,7 +234,10 @@ def shapiro_wilk(df: DataFrame, measures: Sequence[str], by_variable: bool = Tru
               .unpivot([], list(measures), "variable", "x")
               .where(F.col("x").isNotNull()))
     ranks = value_ranks(long, ["variable"])
-    expanded = ranks.select("variable", "x", "n", F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("i"))
+    # ranks of a value that occurs very often are dealt out in runs
+    runs = ranks.select("variable", "x", "n", "hi", F.explode(F.sequence("lo", "hi", F.lit(_RUN).cast("long"))).alias("from"))
+    expanded = runs.repartition("variable", "from").select("variable", "x", "n", F.explode(F.sequence(
+        "from", F.least(F.col("from") + (_RUN - 1), F.col("hi")))).alias("i"))
     nd = F.col("n").cast("double")
     m_i = normal_ppf((F.col("i") - 0.375) / (nd + 0.25))
     i, n = F.col("i"), F.col("n")
@@ -265,7 +272,9 @@ def shapiro_wilk(df: DataFrame, measures: Sequence[str], by_variable: bool = Tru
     weighted = F.when(F.col("n") == 3, weighted_three).otherwise(weighted_general)
     valid = (F.col("n") >= 3) & (F.col("ssq") > 0)
     w = F.when(valid, F.least(F.lit(1.0), weighted * weighted / F.col("ssq")))
-    base = s.select("variable", "n", w.alias("w"))
+    asked = df.sparkSession.createDataFrame([(m,) for m in measures], "variable string")
+    base = asked.join(s.select("variable", "n", w.alias("w")), "variable", "left").select(
+        "variable", F.coalesce("n", F.lit(0)).alias("n"), "w")
     nd = F.col("n").cast("double")
     ln_n = F.log(nd)
     one_minus = 1.0 - F.col("w")

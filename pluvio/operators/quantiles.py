@@ -1,28 +1,17 @@
-"""Exact quantiles by distributed selection.
+"""Exact quantiles without sorting or shuffling all values.
 
 A quantile at probability p over n values is interpolated linearly between
 the values at 0-based positions floor((n-1)p) and ceil((n-1)p) of the sorted
-values.  Spark's ``percentile`` aggregate gathers every distinct value of a
-group into one buffer, and a global quantile merges them all in one task.
-Here the work is spread instead:
-
-1. values are counted per distinct value (a partial aggregation, so repeated
-   values never leave their task);
-2. each group's range is cut into ``buckets`` equal-width buckets, whose
-   counts (a table of at most ``buckets`` rows per group) give every bucket's
-   rank offset;
-3. only the buckets that hold a target rank are kept, and each of those is
-   ordered by a window partitioned by (group, bucket, target).
-
-No task sees more than the distinct values of one bucket, whatever the size
-of a group, and only a handful of buckets per group are sorted at all.
-
-For small interactive tables a caller may pass ``max_distinct_in_task``: one
-HyperLogLog pass then estimates the distinct values per group, and if the
-largest stays below the limit the single-pass ``percentile`` aggregate is
-used, whose buffer is bounded by that estimate.  It is off by default because
-on large tables the estimate is an extra full pass that only confirms the
-distributed selection is needed.
+values.  They are found in three passes, each with a map-side aggregation:
+
+1. a bounded sketch gives every group's count and, for each probability, two
+   values that should enclose the target;
+2. the values below and inside each bracket are counted exactly; a bracket that
+   misses its target is widened to the group's whole range;
+3. only the values inside the brackets are counted per distinct value and put in
+   order, starting from the exact number of values below.
+
+A few values in ten thousand are shuffled, and an extreme value changes nothing.
 """
 
 from __future__ import annotations
@@ -33,84 +22,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DEFAULT_BUCKETS = 4096
-# A sensible limit for the opt-in single-pass path: distinct values per group
-# gathered into one task's buffer (about 100 MB of value counts).
-MAX_DISTINCT_IN_TASK = 2_000_000
-# Relative standard deviation of the distinct-value estimate, and the margin
-# kept below the limit for it.
-_DISTINCT_RSD = 0.02
-_MARGIN = 0.8
-
-
-def largest_group_distinct(vals: DataFrame, keys: Sequence[str]) -> int | None:
-    """Estimated distinct values of the largest group (one small job), or None when empty."""
-    est = vals.groupBy(*keys).agg(F.approx_count_distinct("_x", _DISTINCT_RSD).alias("_d")) \
-        .agg(F.max("_d").alias("_m")).first()
-    return None if est is None else est["_m"]
+# Spark's sketch is off by at most n / ACCURACY ranks.
+ACCURACY = 10_000
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-                    max_distinct_in_task: int | None = None) -> DataFrame:
+                    names: Sequence[str], few_groups: bool = True, accuracy: int = ACCURACY,
+                    margin: float | None = None) -> DataFrame:
     """One row per group with a non-null value: (keys..., n, <name> for each p).
 
     ``values`` holds the group ``keys`` and the ``value`` column; nulls are
     ignored.  Groups without values are absent (callers left-join them).
-    With ``max_distinct_in_task`` set (for example :data:`MAX_DISTINCT_IN_TASK`),
-    small groups take the checked single-pass path.
+    ``few_groups`` says that the groups are levels of labels, whose table is
+    small whatever the data; otherwise adaptive execution chooses the joins.
+    Brackets reach ``margin`` (by default twice the sketch's error) to each side.
     """
     keys = list(keys)
+    margin = 2 / accuracy if margin is None else margin
     vals = values.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    if max_distinct_in_task is not None:
-        largest = largest_group_distinct(vals, keys)
-        if largest is None or largest <= _MARGIN * max_distinct_in_task:
-            q = F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs]))
-            return vals.groupBy(*keys).agg(F.count("_x").alias("n"), q.alias("_q")).select(
-                *keys, "n", *[F.col("_q")[j].alias(name) for j, name in enumerate(names)])
-    return selected_quantiles(vals, keys, probs, names, buckets)
-
-
-def selected_quantiles(vals: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str],
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The distributed selection over non-null double values in column ``_x``."""
-    freq = vals.groupBy(*keys, "_x").agg(F.count("*").alias("_c"))
-    stats = freq.groupBy(*keys).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"),
-                                    F.sum("_c").alias("_n"))
-    # One row per group: adaptive execution broadcasts it.
-    placed = freq.join(stats, keys) if keys else freq.crossJoin(F.broadcast(stats))
-    width = F.try_divide(F.col("_mx") - F.col("_mn"), F.lit(float(buckets)))
-    bucket = F.when(F.col("_mx") == F.col("_mn"), F.lit(0)).otherwise(
-        F.least(F.floor(F.try_divide(F.col("_x") - F.col("_mn"), width)), F.lit(buckets - 1))).cast("int")
-    placed = placed.select(*keys, "_x", "_c", "_n", bucket.alias("_b"))
-
-    counts = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
-    prior = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*keys, "_b", "_bc", "_n",
-                           F.coalesce(F.sum("_bc").over(prior), F.lit(0)).alias("_before"))
-
-    n1 = F.col("_n") - 1
-    targets = []
+
+    def attached(groups: DataFrame) -> DataFrame:
+        small = F.broadcast(groups) if few_groups or not keys else groups
+        return vals.join(small, keys) if keys else vals.crossJoin(small)
+
+    ends = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
+    sketch = vals.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.min("_x").alias("_mn"), F.max("_x").alias("_mx"),
+        F.percentile_approx("_x", F.array(*map(F.lit, ends)), accuracy).alias("_e"))
+    sketch = sketch.select(*keys, "n", "_mn", "_mx", *[F.col("_e")[i].alias(f"_e{i}") for i in range(len(ends))])
+    m = len(probs)
+    counts = attached(sketch).groupBy(*keys).agg(
+        *[F.count_if(F.col("_x") < F.col(f"_e{j}")).alias(f"_below{j}") for j in range(m)],
+        *[F.count_if(F.col("_x") <= F.col(f"_e{m + j}")).alias(f"_upto{j}") for j in range(m)])
+    both = sketch.join(counts, keys) if keys else sketch.crossJoin(counts)
+
+    brackets = []
     for j, p in enumerate(probs):
-        pos = n1 * F.lit(float(p))
-        targets.append(F.struct(F.lit(j).alias("j"), F.lit(1).alias("t"), (F.floor(pos) + 1).alias("k")))
-        targets.append(F.struct(F.lit(j).alias("j"), F.lit(2).alias("t"), (F.ceil(pos) + 1).alias("k")))
-    hit = counts.select(*keys, "_b", "_before", "_bc", F.explode(F.array(*targets)).alias("_t")) \
-        .where((F.col("_t.k") > F.col("_before")) & (F.col("_t.k") <= F.col("_before") + F.col("_bc"))) \
-        .select(*keys, "_b", F.col("_t.j").alias("_j"), F.col("_t.t").alias("_tt"),
-                (F.col("_t.k") - F.col("_before")).alias("_local"))
-    # At most two targets per probability and group: a small table joined to the values.
-    cand = placed.join(hit, [*keys, "_b"])
-    within = Window.partitionBy(*keys, "_b", "_j", "_tt").orderBy("_x") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    cand = cand.select(*keys, "_n", "_j", "_tt", "_x", "_c", "_local", F.sum("_c").over(within).alias("_cum"))
-    picked = cand.where((F.col("_cum") - F.col("_c") < F.col("_local")) & (F.col("_local") <= F.col("_cum")))
-
-    aggs = [F.first("_n").alias("n")]
-    for j in range(len(probs)):
-        aggs.append(F.max(F.when((F.col("_j") == j) & (F.col("_tt") == 1), F.col("_x"))).alias(f"_lo{j}"))
-        aggs.append(F.max(F.when((F.col("_j") == j) & (F.col("_tt") == 2), F.col("_x"))).alias(f"_hi{j}"))
-    wide = picked.groupBy(*keys).agg(*aggs)
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        first, last = F.floor(pos) + 1, F.ceil(pos) + 1
+        hit = (F.col(f"_below{j}") < first) & (last <= F.col(f"_upto{j}"))
+        brackets.append(F.struct(
+            F.lit(j).alias("_j"), first.alias("_first"), last.alias("_last"),
+            F.when(hit, F.col(f"_e{j}")).otherwise(F.col("_mn")).alias("_lo"),
+            F.when(hit, F.col(f"_e{m + j}")).otherwise(F.col("_mx")).alias("_hi"),
+            F.when(hit, F.col(f"_below{j}")).otherwise(F.lit(0)).alias("_before")))
+    targets = both.select(*keys, "n", F.inline(F.array(*brackets)))
+    inside = attached(targets).where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))) \
+        .groupBy(*keys, "n", "_j", "_first", "_last", "_before", "_x").agg(F.count("*").alias("_c"))
+    upto = Window.partitionBy(*keys, "_j").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    placed = inside.withColumn("_rank", F.col("_before") + F.sum("_c").over(upto))
+
+    found = [F.first("n").alias("n")]
+    for j in range(m):
+        mine = F.col("_j") == j
+        found += [F.min(F.when(mine & (F.col("_rank") >= F.col("_first")), F.col("_x"))).alias(f"_lo{j}"),
+                  F.min(F.when(mine & (F.col("_rank") >= F.col("_last")), F.col("_x"))).alias(f"_hi{j}")]
+    wide = placed.groupBy(*keys).agg(*found).where(F.col("n").isNotNull())
     out = [*keys, "n"]
     for j, (p, name) in enumerate(zip(probs, names)):
         pos = (F.col("n") - 1) * F.lit(float(p))
@@ -122,10 +89,9 @@ def selected_quantiles(vals: DataFrame, keys: list[str], probs: Sequence[float],
 
 
 def measure_quantiles(df: DataFrame, measures: Sequence[str], probs: Sequence[float], names: Sequence[str],
-                      by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                      max_distinct_in_task: int | None = None) -> DataFrame:
+                      by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of several measures at once: (by..., variable, n, names...)."""
     entries = [F.struct(F.lit(m).alias("variable"), F.col(m).cast("double").alias("_v")) for m in measures]
     long = df.select(*by, F.inline(F.array(*entries)))
     long = long.select(*by, "variable", F.nanvl("_v", F.lit(None).cast("double")).alias("_v"))
-    return exact_quantiles(long, [*by, "variable"], "_v", probs, names, buckets, max_distinct_in_task)
+    return exact_quantiles(long, [*by, "variable"], "_v", probs, names)

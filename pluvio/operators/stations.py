@@ -103,7 +103,7 @@ def station_outlier_rows(readings: DataFrame, measure: str = "temperature_moyenn
     x = as_double(measure)
     rows = readings.where(F.col("station_id").isNotNull()).select("obs_id", "station_id", x.alias(measure)) \
         .where(F.col(measure).isNotNull())
-    q = exact_quantiles(rows, ["station_id"], measure, [0.25, 0.75], ["_q1", "_q3"])
+    q = exact_quantiles(rows, ["station_id"], measure, [0.25, 0.75], ["_q1", "_q3"], few_groups=False)
     fences = q.select("station_id",
                       (F.col("_q1") - k * (F.col("_q3") - F.col("_q1"))).alias("lower"),
                       (F.col("_q3") + k * (F.col("_q3") - F.col("_q1"))).alias("upper"))

@@ -268,8 +268,8 @@ def test_results(r: DataFrame) -> DataFrame:
         F.col("f").alias("statistic"), "p_value", (F.col("k") - 1).cast("double").alias("df1"),
         (F.col("n") - F.col("k")).cast("double").alias("df2"), "n", F.col("significant").alias("verdict"))
     ch = inference.chi_square(r, "region", "saison").select(
-        F.lit("chi_square").alias("test"), F.lit(None).cast("string").alias("variable"),
-        F.lit("region").alias("grouping"), F.col("chi2").alias("statistic"), "p_value",
+        F.lit("chi_square").alias("test"), F.lit("region").alias("variable"),
+        F.lit("saison").alias("grouping"), F.col("chi2").alias("statistic"), "p_value",
         F.col("df").cast("double").alias("df1"), null_d.alias("df2"), "n", F.col("independent").alias("verdict"))
     return inference.stack_test_results([sw, lv, tt, an, ch])
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from pluvio.schema import INTEGER_MEASURES, READING_COLUMNS
 
-# Split on commas that are outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, with quoted parts whole.  Lines are read from
+# their end, so a quote without a partner belongs to the first field that has one.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 # Cell texts that mean a missing value (compared in lower case).
 NULL_TOKENS = ["", "na", "nan", "-"]
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -33,6 +34,12 @@ def _trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _fields(text: Column) -> Column:
+    """The fields of a line, split at commas outside double quotes."""
+    backwards = F.regexp_extract_all(F.concat(F.lit(","), F.reverse(text)), F.lit(_FIELD), F.lit(1))
+    return F.reverse(F.transform(backwards, F.reverse))
+
+
 def _cell(fields: Column, names: Column, name: str) -> Column:
     """Trimmed text of the field the header places at ``name``; null for a missing-value token."""
     pos = F.array_position(names, F.lit(name)).cast("int")
@@ -62,12 +69,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # stage 3: classify.  Separate projections keep each expression computed once.
     split = joined.select("file_name", "line_no", "text", "_header", "_names",
                           F.coalesce(F.col("_header_ok"), F.lit(False)).alias("header_ok"),
-                          F.split(F.col("text"), _FIELD_SPLIT, -1).alias("_fields"),
+                          _fields(F.col("text")).alias("_fields"),
                           (_trim(F.col("text")) == "").alias("_blank"))
     cells = split.select("file_name", "line_no", "text", "_header", "header_ok", "_blank",
                          F.size("_fields").alias("_n_fields"),
                          *[_cell(F.col("_fields"), F.col("_names"), c).alias(f"_c_{c}") for c in READING_COLUMNS])
-    bad_int = [F.when(F.col(f"_c_{c}").isNotNull() & ~F.col(f"_c_{c}").rlike(_INTEGER), F.lit(c))
+    bad_int = [F.when(F.col(f"_c_{c}").isNotNull() & 
+                      (~F.col(f"_c_{c}").rlike(_INTEGER) | F.col(f"_c_{c}").try_cast("bigint").isNull()), F.lit(c))
                for c in INTEGER_MEASURES]
     t = F.col("_c_temperature_moyenne")
     bad_dec = F.when(t.isNotNull() & ~t.rlike(_DECIMAL), F.lit("temperature_moyenne"))
@@ -92,7 +100,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                .when(F.col("_not_number").isNotNull(), F.concat(F.lit("not a number: "), F.col("_not_number"))))
     classified = checked.select("*", status.alias("status"), reason.alias("reason"))
     good = F.col("status") == "good"
-    typed = [F.when(good, F.col(f"_c_{c}").cast("bigint")).alias(c) for c in INTEGER_MEASURES] + [
+    typed = [F.when(good, F.col(f"_c_{c}").try_cast("bigint")).alias(c) for c in INTEGER_MEASURES] + [
         F.when(good, F.col("_c_region")).alias("region"),
         F.when(good, F.col("_c_saison")).alias("saison"),
         F.when(good, t.cast("double")).alias("temperature_moyenne")]

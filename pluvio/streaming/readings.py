@@ -61,8 +61,12 @@ def feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = N
     return reader.parquet(source)
 
 
-def ingest(stream: DataFrame, lateness: str = "0 seconds") -> DataFrame:
-    """Cleaned readings of a raw stream, each reading once across all micro-batches."""
+def ingest(stream: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Cleaned readings of a raw stream, each reading once across all micro-batches.
+
+    ``lateness`` must be positive: a new reading may arrive at the same instant
+    as the last one of the batch before.
+    """
     events = stream.withColumn("_arrival", F.col("received_at").cast("timestamp")) \
         .withWatermark("_arrival", lateness)
     unique = events.where(F.col("obs_id").isNotNull()).dropDuplicates(["obs_id", "_arrival"])

@@ -9,8 +9,10 @@ PROBS = [0.0, 0.25, 0.5, 0.75, 0.8, 0.3, 1.0]
 NAMES = ["p0", "q1", "med", "q3", "p80", "p30", "p100"]
 
 
-@pytest.mark.parametrize("buckets,limit", [(1, None), (4, None), (65536, None), (65536, 2_000_000)])
-def test_matches_numpy_per_group(spark, buckets, limit):
+# without a margin, brackets of a coarse sketch miss their targets and are widened
+@pytest.mark.parametrize("accuracy,margin", [(10_000, None), (20, None), (3, 0.0)])
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_matches_numpy_per_group(spark, accuracy, margin, few_groups):
     rng = np.random.default_rng(11)
     rows = []
     # a hot group with repeated values, a wide group with an outlier, a one-value group, a constant group
@@ -20,7 +22,7 @@ def test_matches_numpy_per_group(spark, buckets, limit):
     rows += [("const", 2.0)] * 9
     rows += [("hot", None), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", PROBS, NAMES, buckets, limit).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", PROBS, NAMES, few_groups, accuracy, margin).collect()}
     assert set(got) == {"hot", "wide", "one", "const"}
     for g in got:
         vals = np.array([v for k, v in rows if k == g and v is not None])
