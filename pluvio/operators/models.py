@@ -143,18 +143,21 @@ def estimator(model_type: str, params: Mapping | None = None, seed: int = DEFAUL
 
 
 def effective_params(model_type: str, params: Mapping | None) -> dict:
-    """Hyper-parameters a family actually uses, defaults filled in (``max_depth`` None = unlimited)."""
-    params = dict(params or {})
-    if model_type == "random_forest":
-        depth = params.get("max_depth")
-        return {"n_estimators": int(params.get("n_estimators") or DEFAULT_TREES),
-                "max_depth": MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH)}
-    if model_type in ("gradient_boosting", "xgboost"):
-        depth = params.get("max_depth", DEFAULT_BOOST_DEPTH)
-        return {"n_estimators": int(params.get("n_estimators") or DEFAULT_TREES),
-                "max_depth": MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH),
-                "learning_rate": float(params.get("learning_rate") or DEFAULT_LEARNING_RATE)}
-    return {}
+    """Hyper-parameters a family actually uses, defaults filled in; a value out of range is an invalid spec.
+
+    A null ``max_depth`` means unlimited, which is the deepest tree Spark can hold.
+    """
+    if model_type == "linear":
+        return {}
+    given = {k: v for k, v in dict(params or {}).items() if v is not None or k == "max_depth"}
+    depth = given.get("max_depth", None if model_type == "random_forest" else DEFAULT_BOOST_DEPTH)
+    found = {"n_estimators": int(given.get("n_estimators", DEFAULT_TREES)),
+             "max_depth": MAX_TREE_DEPTH if depth is None else int(depth)}
+    if model_type != "random_forest":
+        found["learning_rate"] = float(given.get("learning_rate", DEFAULT_LEARNING_RATE))
+    if found["n_estimators"] < 1 or not 0 <= found["max_depth"] <= MAX_TREE_DEPTH or not 0 < found.get("learning_rate", 1) <= 1:
+        raise InvalidSpec(f"hyper-parameter out of range: {found}")
+    return found
 
 
 def fit(rows: DataFrame, features: Sequence[str], model_type: str, params: Mapping | None = None,
@@ -303,8 +306,8 @@ def compare_models(split_rows: DataFrame, features: Sequence[str],
             tr, te = m.get("train"), m.get("test")
             rows.append((mt, tr["r2"] if tr else None, te["r2"] if te else None,
                          te["rmse"] if te else None, te["mae"] if te else None, None))
-        except (LearnerUnavailable, InvalidSpec) as err:
-            rows.append((mt, None, None, None, None, str(err)))
+        except Exception as err:  # any failure belongs to its model's row
+            rows.append((mt, None, None, None, None, str(err) or type(err).__name__))
     spark = split_rows.sparkSession
     return spark.createDataFrame(rows, "model string, train_r2 double, test_r2 double, rmse double, "
                                        "mae double, error string")

@@ -8,10 +8,9 @@ so a lost executor recomputes from the checkpoint, not from the raw feed.
 
 from __future__ import annotations
 
-import hashlib
 import os
+from math import ceil
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,32 +18,35 @@ from pluvio.operators import models
 from pluvio.schema import (DIMENSIONS, INTEGER_MEASURES, MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES,
                            READING_COLUMNS)
 from pluvio.session import output_path, work_dir
-from pluvio.sources.observations import clean_expressions, read_table, readings, table_path
+from pluvio.sources.observations import clean_expressions, read_table, readings
 from pluvio.functions.labels import canonical_region, canonical_season
 
+# Rows that a task of a tree learner passes over.
+ROWS_PER_PARTITION = 1_000_000
+
 
 def prepared_rows(spark: SparkSession, base_dir: str, checkpoint: bool = False) -> DataFrame:
     """Complete readings as numeric model rows (obs_id, label, features), labels coded."""
     r = readings(spark, base_dir)
     rows = models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, codes=models.label_codes(r))
-    if checkpoint:
-        rows = spread_for_training(rows)
-    return rows
+    return kept(rows) if checkpoint else rows
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read from the shared work folder by every later pass."""
+    work_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
 
 
-def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots and cut their lineage.
+def spread_for_trees(rows: DataFrame) -> DataFrame:
+    """Kept rows in partitions that tree learners can pass over in parallel.
 
-    Adaptive execution may coalesce a small deduplicated table into very few
-    partitions; iterative learners would then run on one core.  The rows are
-    hash-partitioned on their key into one partition per task slot (at least
-    the shuffle partition count for large inputs) and checkpointed to the
-    shared work folder, so every fit pass reads the prepared features.
+    Their number follows the rows, with one for each task slot at least, as
+    adaptive execution may leave a small table in a single partition.
     """
-    spark = rows.sparkSession
-    work_dir(spark)
-    slots = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(slots, 1), "obs_id").checkpoint(eager=True)
+    rows = kept(rows)
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(slots, ceil(rows.count() / ROWS_PER_PARTITION)))
 
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,44 +59,17 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.train_test_split(prepared_rows(spark, base_dir)).select("obs_id", "split")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def model_run(spark: SparkSession, base_dir: str, model_type: str) -> str:
-    """Folder of the fitted temperature model of one family on the standard split.
-
-    The folder holds ``model``, ``metrics`` (train and test fit) and, for trees,
-    ``feature_importances`` or, for the linear model, ``test_predictions``.  It
-    is keyed by the model family and a fingerprint of the input files, so
-    every job that needs this fit (the train jobs and the comparison) reuses
-    it until the input changes; a missing or unfinished folder is refitted.
-    """
-    key = f"v{MODEL_RUN_VERSION}-{input_fingerprint(spark, base_dir, ['observations'])}"
-    target = os.path.join(work_dir(spark), "pluvio-output", "model-runs", key, model_type)
-    if not _exists(spark, os.path.join(target, "metrics", "_SUCCESS")):
-        rows = models.train_test_split(prepared_rows(spark, base_dir, checkpoint=True))
-        model, metrics, scored = models.train_and_evaluate(rows, MODEL_FEATURES, model_type,
-                                                           model_path=os.path.join(target, "model"))
-        if model_type != "linear":
-            models.feature_importances(model, MODEL_FEATURES).write.mode("overwrite").parquet(
-                os.path.join(target, "feature_importances"))
-        else:
-            scored.where(F.col("split") == "test").select(
-                "obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted")) \
-                .write.mode("overwrite").parquet(os.path.join(target, "test_predictions"))
-        metrics.write.mode("overwrite").parquet(os.path.join(target, "metrics"))
-    return target
+def _split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.train_test_split(spread_for_trees(prepared_rows(spark, base_dir)))
 
 
 def _train(spark: SparkSession, base_dir: str, model_type: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(model_run(spark, base_dir, model_type), "metrics"))
+    return models.train_and_evaluate(_split_rows(spark, base_dir), MODEL_FEATURES, model_type,
+                                     model_path=output_path(spark, f"model-{model_type}"))[1]
 
 
 def train_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    """OLS on the training split; train and test metrics. Keeps the model and test predictions."""
+    """OLS on the training split; train and test metrics. Saves the model."""
     return _train(spark, base_dir, "linear")
 
 
@@ -131,51 +106,16 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split temperatures beside the linear model's predictions, with their joint range."""
-    test = spark.read.parquet(os.path.join(model_run(spark, base_dir, "linear"), "test_predictions"))
+    _, _, scored = models.train_and_evaluate(_split_rows(spark, base_dir), MODEL_FEATURES, "linear")
+    test = scored.where(F.col("split") == "test").select("obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     rng = test.agg(F.min(F.least("actual", "predicted")).alias("lo"),
                    F.max(F.greatest("actual", "predicted")).alias("hi"))
     return test.crossJoin(F.broadcast(rng))
 
 
-# Bumped whenever the models or their settings change, so stored fits made
-# with other settings are not reused.
-MODEL_RUN_VERSION = "1"
-
-
-def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
-    """Digest of the input files (path, size, modification time) of some tables."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, t))
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        listing = fs.listStatus(path) if status.isDirectory() else [status]
-        for st in listing:
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
-
-
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every model family on one shared split: train and test fit, or the failure.
-
-    Each family's fit is the stored model run of :func:`model_run` (fitted
-    once per input and reused), so the comparison, :func:`best_model` and
-    :func:`model_verdict` retrain nothing the train jobs already fitted.
-    """
-    rows = []
-    for mt in MODEL_TYPES:
-        try:
-            metrics = {r["split"]: r for r in spark.read.parquet(
-                os.path.join(model_run(spark, base_dir, mt), "metrics")).collect()}
-            tr, te = metrics.get("train"), metrics.get("test")
-            rows.append((mt, tr["r2"] if tr else None, te["r2"] if te else None,
-                         te["rmse"] if te else None, te["mae"] if te else None, None))
-        except (models.LearnerUnavailable, models.InvalidSpec) as err:
-            rows.append((mt, None, None, None, None, str(err)))
-    return spark.createDataFrame(rows, "model string, train_r2 double, test_r2 double, rmse double, "
-                                       "mae double, error string")
+    """Every model family on one shared split: train and test fit, or the failure."""
+    return models.compare_models(_split_rows(spark, base_dir), MODEL_FEATURES)
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,28 +129,16 @@ def model_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_features(requests: DataFrame, features=MODEL_FEATURES) -> DataFrame:
-    """Request inputs validated like readings: labels canonical, invalid numbers null."""
-    clean = clean_expressions()
-    cols = [F.col("request_id")]
-    for f in features:
-        src = F.col(f"inputs.{f}")
-        if f == "region":
-            cols.append(canonical_region(src).alias(f))
-        elif f == "saison":
-            cols.append(canonical_season(src).alias(f))
-        else:
-            cols.append(src.alias(f))
-    flat = requests.select(*cols)
-    numeric = [f for f in features if f not in DIMENSIONS]
-    return flat.select("request_id", *[clean[f].alias(f) for f in numeric],
-                       *[F.col(f) for f in features if f in DIMENSIONS])
+    """Request inputs as they were sent, with canonical labels."""
+    canonical = {"region": canonical_region, "saison": canonical_season}
+    return requests.select("request_id", *[canonical.get(f, lambda c: c)(F.col(f"inputs.{f}")).alias(f) for f in features])
 
 
 def score_requests_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request scored with the all-readings linear temperature model."""
     r = readings(spark, base_dir)
     codes = models.label_codes(r)
-    rows = spread_for_training(models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, codes=codes))
+    rows = kept(models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, codes=codes))
     coefs = models.ols_coefficients(rows, MODEL_FEATURES)
     req = request_features(read_table(spark, base_dir, "score_requests"))
     return models.score_inputs(req, coefs, codes, INTEGER_MEASURES, DIMENSIONS)
@@ -256,19 +184,6 @@ def prepared_requests(requests: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.select(*cols)
 
 
-def is_standard_spec(spec, features: list[str], params: dict) -> bool:
-    """Whether a training request asks exactly for the standard temperature model of its family.
-
-    Such a request is served by the stored fit of :func:`model_run` (same
-    target, features in the same order, split, seed and hyper-parameters).
-    """
-    return (spec["target"] == MODEL_TARGET and features == list(MODEL_FEATURES)
-            and int(spec["split_seed"]) == models.DEFAULT_SEED
-            and float(spec["test_size"]) == models.DEFAULT_TEST_SIZE
-            and models.effective_params(spec["model_type"], params)
-            == models.effective_params(spec["model_type"], {}))
-
-
 def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the model each valid training request names and score that spec's scoring requests.
 
@@ -279,7 +194,7 @@ def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     target_dir = out_dir or output_path(spark, "train-and-predict")
     work_dir(spark)
-    r = spread_for_training(readings(spark, base_dir))
+    r = spread_for_trees(readings(spark, base_dir))
     codes = models.label_codes(r).checkpoint(eager=True)
     reqs = prepared_requests(read_table(spark, base_dir, "score_requests"), codes).checkpoint(eager=True)
     specs = read_table(spark, base_dir, "model_specs").orderBy("spec_id").collect()
@@ -290,19 +205,14 @@ def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None =
         err = _spec_error(spec["model_type"], spec["target"], features)
         if err is None:
             try:
-                params = models.parse_params(spec["params"])
-                if is_standard_spec(spec, features, params):
-                    model = PipelineModel.load(
-                        os.path.join(model_run(spark, base_dir, spec["model_type"]), "model"))
-                else:
-                    rows = models.training_rows(r, spec["target"], features, codes=codes)
-                    rows = rows.withColumn("split", models.split_column(
-                        "obs_id", int(spec["split_seed"]), float(spec["test_size"])))
-                    model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"],
-                                       params, int(spec["split_seed"]))
+                rows = models.training_rows(r, spec["target"], features, codes=codes)
+                rows = rows.withColumn("split", models.split_column(
+                    "obs_id", int(spec["split_seed"]), float(spec["test_size"])))
+                model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"],
+                                   models.parse_params(spec["params"]), int(spec["split_seed"]))
                 model.write().overwrite().save(os.path.join(target_dir, f"spec-{spec['spec_id']}"))
-            except (models.LearnerUnavailable, models.InvalidSpec, ValueError) as e:
-                err = str(e)
+            except Exception as e:  # one request's failure is reported and leaves the others alone
+                err = str(e) or type(e).__name__
         if err is not None:
             errors.append((int(spec["spec_id"]), err))
             continue

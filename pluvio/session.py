@@ -15,13 +15,15 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that setting is
-    absent (local runs and tests) a fresh temporary folder is created and set.
+    absent in a local session a fresh temporary folder is created and set.
     """
     sc = spark.sparkContext
     path = spark.conf.get(_WORK_CONF, None) or sc.getConf().get(_WORK_CONF, None)
     if not path:
         path = sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_WORK_CONF} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="pluvio-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
