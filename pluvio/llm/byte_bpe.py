@@ -92,12 +92,17 @@ def encode(docs: DataFrame, ranks: str, buckets: int | None = None, id_col: str
         names, lengths, orders, known, size = [], [], [], {}, 0
 
         def rows() -> list[dict]:
-            dealt = np.array([crc32(word.encode()) % buckets for word in known], np.int64)
-            words, by_bucket = list(known), np.argsort(dealt, kind="stable")
+            order, words = np.concatenate([np.zeros(0, np.uint32), *orders]), list(known)
+            # frequent words get small numbers, which pack well
+            by_count = np.argsort(-np.bincount(order, minlength=len(words)), kind="stable")
+            number = np.argsort(by_count)
+            words = [words[i] for i in by_count]
+            dealt = np.array([crc32(word.encode()) % buckets for word in words], np.int64)
+            by_bucket = np.argsort(dealt, kind="stable")
             ends = np.cumsum(np.bincount(dealt, minlength=buckets)).tolist()
             block = part << 32 | count
             held = [{"block": block, "ids": names, "lengths": _pack(np.array(lengths)), "dealt": _pack(dealt),
-                     "order": _pack(np.concatenate([np.zeros(0, np.uint32), *orders]))}]
+                     "order": _pack(number[order])}]
             for bucket, (a, b) in enumerate(zip([0, *ends], ends, strict=False)):
                 if b > a:
                     some = _BETWEEN.join(words[i].encode() for i in by_bucket[a:b])
@@ -108,7 +113,7 @@ def encode(docs: DataFrame, ranks: str, buckets: int | None = None, id_col: str
             kinds = {"block": pa.int64(), "bucket": pa.int32(), "ids": pa.list_(batch.schema.field(0).type),
                      **dict.fromkeys(("words", "lengths", "order", "dealt"), pa.binary())}
             done = 0
-            for texts in by_size(batch.column(1)):
+            for texts in by_size(batch.column(1), 4 << 20):
                 names += batch.column(0).slice(done, len(texts)).to_pylist()
                 done += len(texts)
                 for text in texts.to_pylist():

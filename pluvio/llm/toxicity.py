@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 200_000
 # Lengths of the beginnings that count as terms.
 BEGINNINGS = range(3, 9)
 
