@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -88,9 +89,10 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, buckets: int, factors:
     weights = random.normal(0, 0.01, (len(used), factors + 1))
     weights[:, 0] = 0
     seen, seen_bias = np.full_like(weights, 1e-2), 1e-2
+    batch = min(256, max(8, len(examples) // 32))  # few examples need as many steps as many do
     for _ in range(epochs):
         order = random.permutation(len(examples))
-        for some in np.array_split(order, max(1, len(order) // 256)):
+        for some in np.array_split(order, ceil(len(order) / batch)):
             terms = np.concatenate([examples[i] for i in some])
             text = np.repeat(np.arange(len(some)), [len(examples[i]) for i in some])
             rows = weights[terms]
