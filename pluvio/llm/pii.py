@@ -3,9 +3,11 @@ r"""Personal data in texts: fixed formats, and candidates judged by boosted tree
 E-mail addresses, IP addresses, payment cards and international phone numbers
 have formats that decide by themselves.  Other personal numbers and spelled-out
 addresses do not, so generators propose every span that might be one, and trees
-trained on a labelled table judge its format and the words around it.  A span
+trained on a labelled table judge its format and the words around it.  So do card
+numbers with other digits beside them, which make no valid number together.  A span
 counts where its score reaches a threshold calibrated on rows held out of the
-fit.  All of it is DataFrame expressions: a text's spans need no shuffle.
+fit; of overlapping spans the best-scored one stays.  All of it is DataFrame
+expressions: a text's spans need no shuffle.
 
 The patterns use possessive quantifiers and start only where a run of their
 characters starts or the last match ended.  They match what the plain patterns
@@ -14,7 +16,9 @@ match, in time proportional to the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +35,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 NUMBER = r"(?<![0-9A-Za-z+])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,11}(?![0-9A-Za-z])"
 SPELLED = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+"
            r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+){1,8}+")
+# How card numbers are written: undivided, in fours, or as 4, 6 and 4 or 5 digits.
+CARD_FORM = r"^(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{1,4}(?:[ -][0-9]{3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
 _CONTEXT = 40
 # Words near a number that say it belongs to a person, or counts something else.
 PERSONAL = ("phone", "tel", "telefon", "téléphone", "teléfono", "call", "mobile", "handy", "fax", "ssn", "social security",
@@ -43,19 +49,20 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
-def _luhn(match: Column) -> Column:
+def _checksum(match: Column) -> Column:
+    """Last digit of the Luhn sum; 0 for a valid number."""
     digits = F.reverse(_digits(match))
     total = F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(digits), F.lit(1))), F.lit(0), lambda sum_, at: sum_ + F.when(
         at % 2 == 0, (2 * F.substring(digits, at, F.lit(1)).cast("int")) - F.when(F.substring(digits, at, F.lit(1)) > "4", 9).otherwise(0)
     ).otherwise(F.substring(digits, at, F.lit(1)).cast("int")))
-    return total % 10 == 0
+    return total % 10
 
 
 def _valid(kind: str, match: Column) -> Column:
     if kind == "ip":
         return match.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
     if kind == "card":
-        return F.when(F.length(_digits(match)).between(13, 19), _luhn(match)).otherwise(False)
+        return F.when(F.length(_digits(match)).between(13, 19), _checksum(match) == 0).otherwise(False)
     if kind == "phone":
         return F.length(_digits(match)).between(9, 15)
     return F.lit(True)
@@ -83,33 +90,63 @@ def _located(text: Column, pattern: str, holds: str) -> Column:
     return F.when(text.rlike(holds), found).otherwise(none)
 
 
+def _runs(place: Column, least: int, most: int) -> Column:
+    """Every run of whole digit groups in a located match that has ``least`` to ``most`` digits, located like it."""
+    none = F.array().cast("array<struct<start:int,end:int,seen:int,upto:int>>")
+
+    def step(done: Column, part: Column) -> Column:
+        start = done["at"] + F.length(part["gap"])
+        end, upto = start + F.length(part["match"]), done["upto"] + F.length(_digits(part["match"]))
+        group = F.struct(start.alias("start"), end.alias("end"), done["upto"].alias("seen"), upto.alias("upto"))
+        return F.when(part["match"].isNull(), done).otherwise(F.struct(
+            end.alias("at"), upto.alias("upto"), F.array_append(done["groups"], group).alias("groups")))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct((place["start"] + first["start"]).alias("start"), (place["start"] + last["end"]).alias("end"),
+                        F.substring(place["match"], first["start"] + 1, last["end"] - first["start"]).alias("match"),
+                        F.right(F.concat(place["before"], F.left(place["match"], first["start"])), F.lit(_CONTEXT)).alias("before"))
+
+    def all_runs(groups: Column) -> Column:
+        return F.flatten(F.transform(groups, lambda first, i: F.transform(F.filter(
+            F.slice(groups, i + 1, F.lit(most)), lambda last: (last["upto"] - first["seen"]).between(least, most)), lambda last: run(first, last))))
+
+    groups = F.aggregate(_cut(place["match"], r"\(?[0-9]+"), F.struct(F.lit(0).alias("at"), F.lit(0).alias("upto"), none.alias("groups")),
+                         step, lambda done: done["groups"])
+    return F.element_at(F.transform(F.array(groups), all_runs), 1)
+
+
 def _features(match: Column, before: Column) -> list[Column]:
     near, digits = F.lower(before), _digits(match)
     return [x.cast("double") for x in (
         F.length(digits), F.length(match), F.size(F.split(match, "[^0-9]+")), match.rlike("[()]"), match.rlike("-"),
         match.rlike("/"), match.rlike(r"\."), match.rlike("(?i)[(\\[]at[)\\]]"), match.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
         near.rlike(r"\b(?:" + "|".join(PERSONAL) + r")\b[^\n]{0,20}$"),
-        near.rlike(r"(?:\b(?:" + "|".join(IMPERSONAL) + r")\b[^\n]{0,20}|[#$€£])$"))]
+        near.rlike(r"(?:\b(?:" + "|".join(IMPERSONAL) + r")\b[^\n]{0,20}|[#$€£])$"), _valid("card", match), match.rlike(CARD_FORM))]
 
 
 def labelled_candidates(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """Candidates (match, before, label) written by rule, with invented numbers.
 
     Personal: phone and identity formats after a word that names them, phone
-    formats with an area code in brackets, spelled-out addresses.  Not personal:
-    bare numbers, dates, and any number after a word that says it counts
-    something else.
+    formats with an area code in brackets, spelled-out addresses, and after any
+    word card numbers with a right check digit.  Not personal: bare numbers,
+    dates, any other number after a word that says it counts something else, and
+    as many digits as a card has with a wrong check digit or in odd groups.
     """
     words = lambda values, salt: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(values))) + 1).cast("int"))
     part = lambda size, salt: F.lpad(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10 ** size)).cast("string"), size, "0")
     a, b, c = part(3, "a"), part(3, "b"), part(4, "c")
+    drawn = F.concat(part(8, "g"), part(7, "h"))
+    card = F.concat(drawn, F.when(F.col("id") % 2 == 0, (10 - _checksum(F.concat(drawn, F.lit("0")))) % 10).otherwise(part(1, "i")).cast("string"))
     shapes = F.array(F.concat(F.lit("("), a, F.lit(") "), b, F.lit("-"), c), F.concat_ws("-", a, b, c), F.concat_ws(" ", a, b, c),
                      F.concat_ws("-", a, part(2, "d"), c), F.concat(a, b, c), F.concat_ws("/", part(2, "e"), part(2, "f"), c),
-                     F.concat_ws(".", a, b, c), F.concat(F.lit("kim."), a, F.lit(" (at) mail (dot) example")))
-    shape = F.pmod(F.xxhash64("id", F.lit("shape")), F.lit(8)).cast("int")
+                     F.concat_ws(".", a, b, c), F.concat(F.lit("kim."), a, F.lit(" (at) mail (dot) example")),
+                     card, F.regexp_replace(card, "([0-9]{4})(?=[0-9])", "$1 "), F.regexp_replace(card, "^([0-9]{2})([0-9]{4})([0-9]{4})", "$1 $2 $3 "))
+    shape = F.pmod(F.xxhash64("id", F.lit("shape")), F.lit(11)).cast("int")
     context = F.pmod(F.xxhash64("id", F.lit("context")), F.lit(3))
     before = F.when(context == 0, words(PERSONAL, "p")).when(context == 1, words(IMPERSONAL, "i")).otherwise(words(("and", "the", "of", "see"), "n"))
-    personal = (shape == 7) | ((context == 0) & (shape != 5)) | ((context == 2) & (shape == 0))
+    personal = F.when(shape > 7, (shape < 10) & (_checksum(card) == 0)).otherwise(
+        (shape == 7) | ((context == 0) & (shape != 5)) | ((context == 2) & (shape == 0)))
     return spark.range(rows).select("id", F.get(shapes, shape).alias("match"), F.concat(before, F.lit(" ")).alias("before"),
                                     personal.cast("int").alias("label"))
 
@@ -121,10 +158,16 @@ class Judge:
     trees: list[tuple[float, Rule]]
     threshold: float
 
+    def score(self, match: Column, before: Column) -> Column:
+        def probability(features: Column) -> Column:
+            margin = sum((weight * as_column(rule, features) for weight, rule in self.trees), F.lit(0.0))
+            return 1 / (1 + F.exp(-2 * margin))
+
+        # as an element, so that each feature is computed once and not at each test of a tree
+        return F.element_at(F.transform(F.array(F.array(*_features(match, before))), probability), 1)
+
     def accepts(self, match: Column, before: Column) -> Column:
-        features = _features(match, before)
-        margin = sum((weight * as_column(rule, features) for weight, rule in self.trees), F.lit(0.0))
-        return 1 / (1 + F.exp(-2 * margin)) >= self.threshold
+        return self.score(match, before) >= self.threshold
 
 
 def fit_judge(labelled: DataFrame, precision: float = 0.98, seed: int = 11) -> Judge:
@@ -149,47 +192,83 @@ def fit_judge(labelled: DataFrame, precision: float = 0.98, seed: int = 11) -> J
 
 # Kind, pattern, and what a text must hold for the pattern to be tried.
 _FORMATS = {"email": (EMAIL, "@"), "ip": (IP, "[0-9]"), "card": (CARD, "[0-9]"), "phone": (PHONE, r"\+[0-9]")}
-_CANDIDATES = {"number": (NUMBER, "[0-9]"), "address": (SPELLED, r"[(\[]at[)\]]")}
+# Kind, pattern, what a text must hold, and how many digits the runs to propose in a match have; None: the match itself.
+_CANDIDATES = (("card", CARD, "[0-9](?:[ -]?[0-9]){13}", (13, 19)), ("number", NUMBER, "[0-9]", None),
+               ("address", SPELLED, r"[(\[]at[)\]]", None))
+_SPANS = "array<struct<rank:int,loss:double,size:int,start:int,end:int>>"
+
+
+def _accepted(judge: Judge, rank: int, places: Column) -> Column:
+    """The spans proposed in located matches of a candidate's pattern that the trees accept."""
+    kind, _, _, digits = _CANDIDATES[rank]
+    if kind == "card":  # a valid match is a fixed format
+        places = F.filter(places, lambda p: ~_valid(kind, p["match"]))
+    proposed = F.flatten(F.transform(places, lambda p: _runs(p, *digits))) if digits else places
+    scored = F.transform(proposed, lambda s: F.struct(
+        F.lit(rank).alias("rank"), (-judge.score(s["match"], s["before"])).alias("loss"), (s["start"] - s["end"]).alias("size"),
+        s["start"].alias("start"), s["end"].alias("end")))
+    return F.filter(scored, lambda s: s["loss"] <= -judge.threshold)
 
 
-def _counts(kind: str, judge: Judge, match: Column, before: Column) -> Column:
-    return judge.accepts(match, before) if kind in _CANDIDATES else _valid(kind, match)
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def _best(spans: Column) -> Column:
+    """Spans without overlap: the first kinds' first, then the best-scored, the longest and the leftmost."""
+    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), lambda kept, new: F.when(
+        F.exists(kept, lambda old: _overlap(old, new)), kept).otherwise(F.array_append(kept, new)))
 
 
 def find_personal_data(docs: DataFrame, judge: Judge, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id, ``base`` and ``added``: arrays of (kind, start, end), in code points, end exclusive.
 
-    ``base`` holds the fixed formats by kind and start, ``added`` the accepted
-    candidates that overlap none of them.  A null text counts as empty; other
+    ``base`` holds the fixed formats by kind and start, ``added`` the best of the
+    accepted candidates that overlap none of them.  A null text counts as empty; other
     columns are ignored; repeated rows and null ids stay; an empty table gives no row.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
     def spans(kind: str, pattern: str, holds: str) -> Column:
-        found = F.filter(_located(text, pattern, holds), lambda s: _counts(kind, judge, s["match"], s["before"]))
+        found = F.filter(_located(text, pattern, holds), lambda s: _valid(kind, s["match"]))
         return F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     base = [spans(kind, *how) for kind, how in _FORMATS.items()]
-    added = [spans(kind, *how) for kind, how in _CANDIDATES.items()]
-    return docs.select(F.col(id_col), F.concat(*base).alias("base"), F.concat(*added).alias("_more")).select(
-        id_col, "base", F.filter("_more", lambda new: ~F.exists("base", lambda old: (old["start"] < new["end"]) & (
-            new["start"] < old["end"]))).alias("added"))
+    more = [_accepted(judge, rank, _located(text, pattern, holds)) for rank, (_, pattern, holds, _) in enumerate(_CANDIDATES)]
+    free = F.filter("_more", lambda new: ~F.exists("base", lambda old: _overlap(old, new)))
+    kinds = F.array(*[F.lit(kind) for kind, *_ in _CANDIDATES])
+    in_order = F.array_sort(F.transform(_best(free), lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"), s["end"].alias("end"))))
+    return docs.select(F.col(id_col), F.concat(*base).alias("base"), F.concat(*more).alias("_more")).select(
+        id_col, "base", F.transform(in_order, lambda s: F.struct(
+            F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("added"))
 
 
-def _replaced(text: Column, judge: Judge, kind: str, pattern: str, holds: str) -> Column:
+def _replaced(text: Column, pattern: str, holds: str, replace: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``replace(match, gap before it)`` for each match."""
     def part(p: Column) -> Column:
-        found = _counts(kind, judge, p["match"], F.right(p["gap"], F.lit(_CONTEXT)))
-        return F.concat(p["gap"], F.when(p["match"].isNull(), "").when(found, f"[{kind.upper()}]").otherwise(p["match"]))
+        return F.concat(p["gap"], F.when(p["match"].isNull(), "").otherwise(replace(p["match"], p["gap"])))
 
     return F.when(text.rlike(holds), F.array_join(F.transform(_cut(text, pattern), part), "")).otherwise(text)
 
 
+def _without_best(judge: Judge, rank: int, match: Column, gap: Column) -> Column:
+    """A match of a candidate's pattern with the best accepted spans in it replaced."""
+    place = F.struct(F.lit(0).alias("start"), F.length(match).alias("end"), match.alias("match"), F.right(gap, F.lit(_CONTEXT)).alias("before"))
+    found = F.array_sort(F.transform(_best(_accepted(judge, rank, F.array(place))), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: F.struct(s["end"].alias("at"), F.concat(
+        done["text"], F.substring(match, done["at"] + 1, s["start"] - done["at"]), F.lit(f"[{_CANDIDATES[rank][0].upper()}]")).alias("text")),
+        lambda done: F.concat(done["text"], F.substring(match, done["at"] + 1, F.length(match))))
+
+
 def redact(docs: DataFrame, judge: Judge, text_col: str = "text") -> DataFrame:
     """The rows with each span in ``text_col`` replaced by its kind, such as [EMAIL]; null stays null.
 
     Kinds are replaced one after another, so what is already replaced is not
     searched again.  All other columns stay as they are.
     """
-    for kind in ("email", "phone", "card", "ip", *_CANDIDATES):
-        docs = docs.withColumn(text_col, _replaced(F.col(text_col), judge, kind, *(_FORMATS | _CANDIDATES)[kind]))
+    for kind in ("email", "phone", "card", "ip"):
+        docs = docs.withColumn(text_col, _replaced(F.col(text_col), *_FORMATS[kind], lambda match, _, kind=kind: F.when(
+            _valid(kind, match), f"[{kind.upper()}]").otherwise(match)))
+    for rank, (_, pattern, holds, _) in enumerate(_CANDIDATES):
+        docs = docs.withColumn(text_col, _replaced(F.col(text_col), pattern, holds, partial(_without_best, judge, rank)))
     return docs

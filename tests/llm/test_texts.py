@@ -118,6 +118,18 @@ def test_judged_candidates_and_redaction(spark):
         "call [NUMBER] today", "[ADDRESS]", rows[2][1], None, "[EMAIL], [IP], [CARD] and [PHONE]"]
 
 
+def test_cards_beside_other_numbers(spark):
+    judge = fit_judge(labelled_candidates(spark))
+    # made-up card numbers
+    rows = [(1, "é 4465758382889437 4465758382889437, x"), (2, "2353820953013749 4845168114407329"), (3, "12 4111 1111 1111 1111 5500 0000 0000 0004"),
+            (4, "2353820953013749 2353820953013749")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: ([*row["base"]], [tuple(s) for s in row["added"]]) for row in find_personal_data(docs, judge).collect()}
+    assert found == {1: ([], [("card", 2, 18), ("card", 19, 35)]), 2: ([], [("card", 17, 33)]), 3: ([], [("card", 3, 22), ("card", 23, 42)]), 4: ([], [])}
+    assert [row["text"] for row in redact(docs, judge).orderBy("doc_id").collect()] == [
+        "é [CARD] [CARD], x", "2353820953013749 [CARD]", "12 [CARD] [CARD]", rows[3][1]]
+
+
 def test_judge_is_right_on_held_out_candidates(spark):
     judge = fit_judge(labelled_candidates(spark, 3000))
     fresh = labelled_candidates(spark, 6000).where("id >= 3000")
