@@ -146,6 +146,13 @@ def test_license_notices(spark, texts):
     assert license_notices(texts).count() == texts.count()
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    rows = [(1, "Released under the\nMIT License."), (2, "Intro to the tool\nReleased under the\nMIT License.\nUsage follows here"),
+            (3, "one\n" + TEMPLATES[2][1].replace(", ", ",\n") + "\ntwo"), (4, "Released under\n\nprotest of the\nMIT faculty")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[tuple(n) for n in row["notices"]] for row in found] == [[(1.0, "MIT")]] * 3 + [[]]
+
+
 def dice(a: str, b: str) -> float:
     pairs = [{*zip(words, words[1:], strict=False)} for words in (re.findall(r"[^\W_]+", t.lower()) for t in (a, b))]
     return 2 * len(pairs[0] & pairs[1]) / (len(pairs[0]) + len(pairs[1]))
