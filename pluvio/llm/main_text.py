@@ -23,7 +23,7 @@ from pluvio.llm.trees import Rule, predict, rules
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>", re.I | re.S)
 _GROUPS = {"article", "aside", "body", "button", "details", "dialog", "div", "dl", "fieldset", "figure", "footer", "form", "head",

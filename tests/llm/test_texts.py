@@ -180,6 +180,8 @@ PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body
 def test_main_text(spark):
     rule = fit_blocks(spark)
     assert extract(PAGE, rule) == "Title\nOne & two three bold text.\nShort."
+    custom = "<article><p>one <svg-icon></svg-icon> two</p><p>three <template-card>four</template-card><svg>no</svg></p></article>"
+    assert extract(custom, rule) == "one two\nthree four"
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<a title='x>" * 500), (5, "<script>" + "x" * 100_000)], "id long, html string")
     assert odd.select(main_text(F.col("html"), rule)).count() == 5
     assert [row[0] for row in odd.where("id < 3").select(main_text(F.col("html"), rule)).collect()] == ["", ""]
