@@ -1,7 +1,8 @@
 """Licence notices in texts, found by comparing passages to templates.
 
-Every run of consecutive lines is normalised to lower-case words and compared to
-each template by the Dice coefficient of their word pairs.  A coefficient of
+Every run of consecutive lines, and every stretch of a template's length that
+shares a word pair with it at the same place, is normalised to lower-case words
+and compared to each template by the Dice coefficient of their word pairs.  A coefficient of
 ``least`` needs sets of similar size that share most pairs, so texts without most
 of any template's pairs are ruled out first, and then most templates by counting
 alone.  It is all expressions over a text, without a shuffle.
@@ -50,9 +51,9 @@ TEMPLATES = (
 )
 
 
-def _pairs_of(text: str) -> set[str]:
+def _pairs_of(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
 def _words(passage: Column) -> Column:
@@ -85,16 +86,25 @@ def _line_runs(text: Column, hits: Column, longest: float) -> Column:
         F.filter(F.slice(found, i + 1, F.lit(int(longest) + 1)), lambda last: (last["start"] == first["start"]) | (last["end"] - first["start"] - 1 <= longest)),
         lambda last: F.struct(first["start"].alias("start"), last["end"].alias("end"))))))
 
+def _stretches(pairs: Column, hits: Column, template: list[str]) -> Column:
+    """(start, end) in words of stretches as long as the template that have one of its pairs where it has it."""
+    starts = F.transform(hits, lambda at: F.struct(at.alias("at"), F.array_position(F.lit(template), F.element_at(pairs, at + 1)).cast("int").alias("place")))
+    return F.array_distinct(F.transform(F.filter(starts, lambda s: s["place"] > 0), lambda s: F.struct(
+        F.greatest(s["at"] + 1 - s["place"], F.lit(0)).alias("start"),
+        F.least(s["at"] + 2 - s["place"] + len(template), F.size(pairs) + 1).alias("end"))))
+
+
 def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Each row's id and ``notices``: an array of (score, license), one for each passage that matches, in order.
 
-    A passage, which is a line or several consecutive ones, takes the template
-    with the highest coefficient, if that is at least ``least``.  Of passages that
-    overlap only the best counts.  Null and empty texts have no notice; repeated
+    A passage, which is a line, several consecutive ones or a stretch of words,
+    takes the template with the highest coefficient, if that is at least ``least``.
+    Of passages that overlap only the best counts, whole lines first.  Null and empty texts have no notice; repeated
     rows and null ids stay; other columns are ignored.
     """
-    sets = [(name, pairs) for name, pairs in ((name, sorted(_pairs_of(text))) for name, text in templates) if pairs]
+    ordered = [(name, pairs) for name, pairs in ((name, _pairs_of(text)) for name, text in templates) if pairs]
+    sets = [(name, sorted(set(pairs))) for name, pairs in ordered]
     bound = least / (2 - least)  # of the smaller set's size to the larger's, and of the shared pairs to either
     shortest, longest = min(len(p) for _, p in sets) * bound, max(len(p) for _, p in sets) / bound
     kept_type = "array<struct<rank:int,loss:double,size:int,start:int,end:int,license:string>>"
@@ -120,8 +130,10 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
     def holds_most(known: Column, pairs: list[str]) -> Column:
         return F.size(F.array_intersect(known, F.lit(pairs))) >= len(pairs) * bound
 
-    def notices(pairs: Column, hits: Column) -> Column:
-        found = matches(0, pairs, _line_runs(text, hits, longest))
+    def notices(pairs: Column, known: Column, hits: Column) -> Column:
+        stretches = F.flatten(F.array(*[F.when(holds_most(known, own), _stretches(pairs, hits, template)).otherwise(
+            F.array().cast("array<struct<start:int,end:int>>")) for (_, template), (_, own) in zip(ordered, sets, strict=True)]))
+        found = F.concat(matches(0, pairs, _line_runs(text, hits, longest)), matches(1, pairs, F.array_distinct(stretches)))
         kept = F.aggregate(F.array_sort(found), F.array().cast(kept_type), lambda kept, new: F.when(F.exists(
             kept, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])), kept).otherwise(F.array_append(kept, new)))
         in_order = F.array_sort(F.transform(kept, lambda m: F.struct(m["start"].alias("start"), (-m["loss"]).alias("score"), m["license"].alias("license"))))
@@ -129,7 +141,7 @@ def license_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
 
     def searched(pairs: Column, known: Column) -> Column:
         hits = F.filter(F.transform(pairs, lambda pair, at: F.when(F.array_contains(known, pair), at)), lambda at: at.isNotNull())
-        return F.when(reduce(or_, [holds_most(known, own) for _, own in sets]), _with(hits, lambda hits: notices(pairs, hits))).otherwise(
+        return F.when(reduce(or_, [holds_most(known, own) for _, own in sets]), _with(hits, lambda hits: notices(pairs, known, hits))).otherwise(
             F.array().cast("array<struct<score:double,license:string>>"))
 
     return docs.select(F.col(id_col), _with(_pairs(text), lambda pairs: _with(

@@ -153,6 +153,14 @@ def test_license_notices_wrapped_over_lines(spark):
     assert [[tuple(n) for n in row["notices"]] for row in found] == [[(1.0, "MIT")]] * 3 + [[]]
 
 
+def test_license_notices_among_other_words(spark):
+    block = "/*\n * Tool by Kim, all of it.\n *\n * " + TEMPLATES[2][1].replace(", ", ",\n * \n# ") + "\n * and so on */ code"
+    rows = [(1, "Copyright 2024 Kim. Released under the MIT License."), (2, block),
+            (3, "See the notes. Licensed under the Apache License, Version 2.0. Some of it is released under the MIT license, says Kim.")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[n["license"] for n in row["notices"]] for row in found] == [["MIT"], ["MIT"], ["Apache-2.0", "MIT"]]
+
+
 def dice(a: str, b: str) -> float:
     pairs = [{*zip(words, words[1:], strict=False)} for words in (re.findall(r"[^\W_]+", t.lower()) for t in (a, b))]
     return 2 * len(pairs[0] & pairs[1]) / (len(pairs[0]) + len(pairs[1]))
