@@ -19,6 +19,8 @@ from pluvio.llm.main_text import fit_blocks, main_text
 from pluvio.llm.multi_index import nearest
 from pluvio.llm.packing import pack_documents
 from pluvio.llm.pii import find_personal_data, fit_judge, labelled_candidates
+from pluvio.llm.quality import judged
+from pluvio.llm.resampling import resampled
 from pluvio.llm.simhash import near_duplicates
 from pluvio.llm.token_store import read_tokens, write_tokens
 from pluvio.llm.top_k import top_k
@@ -116,3 +118,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity(docs, toxicity_machine(spark, docs, folder))
     return docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents drawn to resemble the benchmark's texts: each document's weight, score and rank."""
+    return resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality counts, whether it fails the fixed limits, and whether the voting rules keep it."""
+    return judged(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
