@@ -2,7 +2,7 @@
 
 A rule votes that a text is good or bad, or abstains.  No rule decides alone:
 expectation-maximisation estimates from all texts' votes how often each rule
-is right on good and on bad texts, and how many texts are good.  A text stays if it is
+is right on good texts and on each kind of bad ones, and how many texts are good.  A text stays if it is
 probably good given its votes.  Texts with equal votes are one case, so the
 estimation works on a table whose size depends only on the number of rules.
 """
@@ -97,9 +97,9 @@ def counts_of(text: Column) -> Column:
 RULES = (
     ("word_chars", "n_words", (3, 10), (2.5, 15)),
     ("n_symbols", "n_words", (0, 0.02), (0, 0.1)),
-    ("n_dup_lines", "n_lines", (0, 0.1), (0, 0.3)),
+    ("n_dup_lines", "n_lines", (0, 0.1), (0, 0.5)),
     ("n_repeat_words", "n_words", (0, 0.1), (0, 0.3)),
-    ("n_letters", "word_chars", (0.85, 1), (0.7, 1)),
+    ("n_letters", "word_chars", (0.85, 1), (0.5, 1)),
     ("n_capitals", "n_letters", (0, 0.15), (0, 0.4)),
     ("n_stops", "n_words", (0.01, 0.25), (0.001, 0.5)),
 )
@@ -117,22 +117,26 @@ def _votes() -> Column:
 def probably_good(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that a text is good, for each row of votes, which ``counts`` texts share.
 
-    Starts from mostly good texts, rules that are nearly always right on good ones
-    and right on half of the bad ones.  Two made-up texts for each rule and kind of text keep all estimates
-    above 0 and below 1.
+    A bad text has one of several faults, each named after the rule that sees it
+    (nine times in ten at least), as texts full of symbols need not repeat themselves.  How
+    often the rules vote "bad" on good texts and on texts with each fault, and how common
+    these are, is estimated from all votes, starting from mostly good texts and mostly right rules.
     """
-    cast = votes > 0
-    right = np.stack([votes == BAD, votes == GOOD]).astype(float)  # the vote that is right on bad and on good texts
-    accuracy = np.repeat([[0.5], [0.95]], votes.shape[1], axis=1)
-    good = 0.8
+    cast, bad = (votes > 0).astype(float), (votes == BAD).astype(float)
+    rules = votes.shape[1]
+    own = np.eye(rules + 1, rules, -1) > 0
+    start = np.where(own, 0.95, 0.05)  # row 0: good texts
+    says_bad, share = start, np.array([0.8] + [0.2 / rules] * rules)
     for _ in range(rounds):
-        odds = np.log([1 - good, good])[:, None] + np.where(
-            cast, right * np.log(accuracy)[:, None] + (1 - right) * np.log(1 - accuracy)[:, None], 0).sum(2)
-        posterior = 1 / (1 + np.exp(np.clip(odds[0] - odds[1], -700, 700)))
-        weight = np.stack([1 - posterior, posterior]) * counts
-        accuracy = ((weight[:, :, None] * right * cast).sum(1) + 1) / ((weight[:, :, None] * cast).sum(1) + 2)
-        good = (weight[1].sum() + 1) / (counts.sum() + 2)
-    return posterior
+        fit = bad @ np.log(says_bad).T + (cast - bad) @ np.log(1 - says_bad).T + np.log(share)
+        posterior = np.exp(fit - fit.max(1, keepdims=True))
+        posterior /= posterior.sum(1, keepdims=True)
+        weight = (posterior * counts[:, None]).T
+        # one made-up text of each kind keeps all estimates between 0 and 1
+        says_bad = (weight @ bad + start) / (weight @ cast + 1)
+        says_bad[own] = np.maximum(says_bad[own], 0.9)
+        share = (weight.sum(1) + 1) / (counts.sum() + rules + 1)
+    return posterior[:, 0]
 
 
 def judged(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, least_probability: float = 0.5, id_col: str = "doc_id",
