@@ -32,6 +32,7 @@ from pluvio.llm.work import saved
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN = b"\xff"  # never part of UTF-8
 _BLOCK_BYTES = 32 << 20
+_OUT_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
@@ -70,14 +71,16 @@ def _rows(schema: T.StructType, kinds: dict[str, pa.DataType], rows: list[dict])
     return pa.RecordBatch.from_arrays([pa.array([row.get(name) for row in rows], kinds[name]) for name in schema.names], schema.names)
 
 
-def encode(docs: DataFrame, ranks: str, buckets: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: str, buckets: int | None = None, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Each row's id and ``ids``, its whole text's tokens as little-endian unsigned 32-bit integers.
 
     ``ranks`` is a tiktoken rank file that all executors can read.  Special
     tokens are ordinary text.  Null texts count as empty and have no tokens;
     repeated rows and null ids stay; other columns are ignored; an empty table
     gives no row.  Distinct words are dealt to ``buckets`` groups, by default as
-    many as the session's shuffle partitions.
+    many as the session's shuffle partitions.  ``decoded`` adds a column of that
+    name with the bytes that the ids stand for, looked up in the same pass.
     """
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -146,44 +149,60 @@ def encode(docs: DataFrame, ranks: str, buckets: int | None = None, id_col: str
                 yield _rows(coded, kinds, [row | {"counts": _pack(np.array([len(t) // 4 for t in tokens])),
                                                   "tokens": _pack(np.frombuffer(b"".join(tokens), "<u4"))}])
 
-    def place(sequences: pa.Table, tokens: pa.Table) -> pa.Table:
-        (row,) = sequences.to_pylist()
-        found = tokens.sort_by("bucket").to_pylist()
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents of one block, handed on in small batches."""
+        rows = []
+        for batch in batches:
+            rows += batch.to_pylist()
+        kind = batch.schema.field("ids").type.value_type
+        (row,) = (r for r in rows if r["order"] is not None)
+        found = sorted((r for r in rows if r["order"] is None), key=lambda r: r["bucket"])
         empty = [np.zeros(0, np.uint32)]
         counts = np.concatenate(empty + [_unpack(f["counts"]) for f in found]).astype(np.int64)
         ids = np.concatenate(empty + [_unpack(f["tokens"]) for f in found])
         lengths, starts = np.empty_like(counts), np.empty_like(counts)
         by_bucket = np.argsort(_unpack(row["dealt"]), kind="stable")
         lengths[by_bucket], starts[by_bucket] = counts, np.cumsum(counts) - counts
-        order, at, texts = _unpack(row["order"]), 0, []
+        order, at, first, texts, size = _unpack(row["order"]), 0, 0, [], 0
+
+        def documents() -> pa.RecordBatch:
+            columns = [pa.array(row["ids"][first:first + len(texts)], kind), pa.array(texts, pa.binary())]
+            if decoded:
+                columns.append(pa.array([_text(ranks, own) for own in texts], pa.binary()))
+            return pa.RecordBatch.from_arrays(columns, placed.names)
+
         for n in _unpack(row["lengths"]).tolist():
             words = order[at:at + n]
             texts.append(gather(ids, starts[words], lengths[words]).tobytes())
             at += n
-        return pa.table([pa.array(row["ids"], sequences.schema.field("ids").type.value_type), pa.array(texts, pa.binary())], names=["id", "ids"])
-
+            size += len(texts[-1])
+            if size > _OUT_BYTES:
+                yield documents()
+                first, texts, size = first + len(texts), [], 0
+        if texts:
+            yield documents()
+
+    placed = T.StructType([T.StructField("id", id_type), T.StructField("ids", T.BinaryType())]
+                          + [T.StructField("decoded", T.BinaryType())] * decoded)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     held = saved(texts.mapInArrow(split, blocks), "bpe-blocks")
     words = held.where("bucket is not null").select("block", "bucket", "words").repartition(buckets, "bucket")
     encoded = words.mapInArrow(encode_words, coded)
     sequences = held.where("bucket is null").select("block", "ids", "lengths", "order", "dealt")
-    return sequences.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
-        place, T.StructType([T.StructField("id", id_type), T.StructField("ids", T.BinaryType())])).withColumnRenamed("id", id_col)
+    return encoded.unionByName(sequences, allowMissingColumns=True).groupBy("block").applyInArrow(place, placed).withColumnRenamed("id", id_col)
+
+
+def _text(ranks: str, tokens: bytes) -> bytes:
+    data, starts, lengths = _token_bytes(ranks)
+    found = np.frombuffer(tokens, "<u4")
+    return b"".join(gather(data, starts[some], lengths[some]).tobytes() for some in np.array_split(found, len(found) // (1 << 20) + 1))
 
 
 def decode(ids: Column, ranks: str) -> Column:
     """The bytes of each row's tokens, looked up in the vocabulary's table; null for null."""
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, starts, lengths = _token_bytes(ranks)
-
-        def text(tokens: bytes | None) -> bytes | None:
-            if tokens is None:
-                return None
-            found = np.frombuffer(tokens, "<u4")
-            return b"".join(gather(data, starts[some], lengths[some]).tobytes() for some in np.array_split(found, len(found) // (1 << 20) + 1))
-
         for batch in batches:
-            yield pa.array([text(tokens) for tokens in batch.to_pylist()], pa.binary())
+            yield pa.array([tokens if tokens is None else _text(ranks, tokens) for tokens in batch.to_pylist()], pa.binary())
 
     return decoded(ids)

@@ -1,8 +1,8 @@
 """Main text of web pages: flat text blocks, kept or dropped by a decision tree.
 
 A page is cut into blocks wherever a block element starts or ends.  The tree sees
-each block's word count and link density, those of its two neighbours, and what
-the elements around it are called.  It is trained on a small labelled table of
+each block's word count and link density, those of its two neighbours, and whether
+the elements around it name an article or something else.  It is trained on a small labelled table of
 blocks from pages laid out by rule.
 """
 
@@ -23,7 +23,7 @@ from pluvio.llm.trees import Rule, predict, rules
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select)(?=[\s/>])(?:[^>]*/>|[^>]*>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*>|<[!?][^>]*>", re.I | re.S)
 _GROUPS = {"article", "aside", "body", "button", "details", "dialog", "div", "dl", "fieldset", "figure", "footer", "form", "head",
@@ -31,16 +31,25 @@ _GROUPS = {"article", "aside", "body", "button", "details", "dialog", "div", "dl
 _BLOCKS = _GROUPS | {"address", "blockquote", "caption", "center", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr",
                      "legend", "li", "option", "p", "pre", "summary", "tbody", "td", "tfoot", "th", "thead", "title", "tr"}
 _ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav"}
-_NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?=$|[\s_-])", re.I)
+# Parts of names that say an element holds something else than the article, and parts that say nothing.
+_OTHERS = re.compile(r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menus?|modal|nav\w*|"
+                     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
+                     r"subscribe|toolbar|widgets?)", re.I)
+_PLAIN = re.compile(r"(?:area|bar|block|bottom|box|buttons?|container|form|global|inner|items?|left|links?|lists?|main|page|posts?|primary|right|"
+                    r"secondary|section|site|slot|thread|top|wrap(?:per)?|[0-9]*)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "aside", "article")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "place")
+ASIDE, UNNAMED, ARTICLE = 0.0, 1.0, 2.0  # values of "place"
 
 
-def _blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, words in links, in an element for something else, in the article) of each block with text."""
+def _is_aside(name: str) -> bool:
+    """Whether a class or id such as "site-footer" names something else; "has-sidebar" and "comments-open" do not."""
+    parts = re.split("[_-]+", name)
+    return any(map(_OTHERS.fullmatch, parts)) and all(_OTHERS.fullmatch(part) or _PLAIN.fullmatch(part) for part in parts)
+
+
+def _blocks(html: str) -> list[tuple[str, int, int, float]]:
+    """(text, words, words in links, place) of each block with text."""
     found, open_, parts, at, in_link = [], [], [], 0, False
 
     def close_block() -> None:
@@ -50,7 +59,7 @@ def _blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
             linked = sum(len(unescape(part).split()) for part, link in parts if link)
             article = next((i for i, (name, _) in enumerate(open_) if name in ("article", "main")), None)
             aside = any(other or (name == "header" and article is None) for name, other in open_)
-            found.append((text, len(text.split()), linked, aside, article is not None))
+            found.append((text, len(text.split()), linked, ASIDE if aside else UNNAMED if article is None else ARTICLE))
         parts.clear()
 
     for markup in _MARKUP.finditer(html):
@@ -66,7 +75,7 @@ def _blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
                     del open_[last:]
             elif name in _GROUPS:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(markup[4])) if markup[4] else ""
-                open_.append((name, name in _ASIDE or bool(names and name not in ("html", "body") and _NAMED.search(names))))
+                open_.append((name, name in _ASIDE or (name not in ("html", "body", "main") and any(map(_is_aside, names.split())))))
         elif name == "a":
             in_link = not markup[2]
         elif name in ("br", "img", "wbr"):
@@ -79,10 +88,9 @@ def _blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
 def block_features(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The texts of a page's blocks, and their FEATURES."""
     blocks = _blocks(html)
-    own = [(float(words), linked / words) for _, words, linked, _, _ in blocks]
+    own = [(float(words), linked / words) for _, words, linked, _ in blocks]
     around = [(0.0, 0.0), *own, (0.0, 0.0)]
-    return [b[0] for b in blocks], [(*around[i + 1], *around[i], *around[i + 2], float(b[3]), float(b[4]))
-                                    for i, b in enumerate(blocks)]
+    return [b[0] for b in blocks], [(*around[i + 1], *around[i], *around[i + 2], b[3]) for i, b in enumerate(blocks)]
 
 
 def labelled_blocks() -> list[tuple[float, ...]]:
@@ -109,12 +117,10 @@ def labelled_blocks() -> list[tuple[float, ...]]:
         page += foot.format(text("drop", noise)) + foot.format(f"<a>{text('drop', short)}</a>")
         texts, features = block_features(page)
         table += [(*f, float(t.startswith("keep"))) for t, f in zip(texts, features, strict=True)]
-    # in an article that the page names, anything may stand beside a paragraph
-    for before, own, after in product((0, 1, 15, 200, 2000), repeat=3):
-        for link in ("{}", "<a>{}</a>"):
-            blocks = [link.format(text("keep", before)), text("keep", max(own, 1)), link.format(text("keep", after))]
-            texts, features = block_features("<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>")
-            table += [(*f, 1.0) for f in features]
+    # where the page names the place of a block, its size, links and neighbours say nothing
+    sizes = [(n, links) for n in (0.0, 1.0, 3.0, 15.0, 60.0, 200.0, 2000.0) for links in (0.0, 0.3, 1.0)]
+    for before, own, after in product(sizes, sizes[3:], sizes):
+        table += [(*own, *before, *after, place, label) for place, label in ((ASIDE, 0.0), (ARTICLE, 1.0))]
     return table
 
 
@@ -132,7 +138,10 @@ def extract(html: str, rule: Rule) -> str:
 
 
 def main_text(html: Column, rule: Rule) -> Column:
-    """Main text of each page, its blocks joined by line breaks; empty if there is none or the page is null."""
+    """Main text of each page, its blocks joined by line breaks; empty if there is none or the page is null.
+
+    Pages are read whole, in time proportional to their length.
+    """
     @F.arrow_udf("string")
     def extracted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in batches:

@@ -59,9 +59,9 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return byte_bpe.encode(_table(spark, folder, "documents"), ranks).select(
+    return byte_bpe.encode(_table(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pluvio.llm.work import saved
 LETTERS = "a-zA-ZÀ-ÿ"
 _BETWEEN = re.compile(f"[^{LETTERS}]")
 # A task hands on its counts when it holds this many words, or has read this many characters.
-_MOST_WORDS, _MOST_CHARS = 1 << 19, 1 << 26
+_MOST_WORDS, _MOST_CHARS = 1 << 17, 1 << 26
 # Longer rotations are compared by their digests.
 _LONG = 64
 

@@ -1,11 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Besides a weight for each term, the machine learns a short vector for each, and
-the products of these vectors weigh pairs of terms: an insult together with a
-mention of a group can count more than the two apart.  Terms are the words of a
-text and their beginnings, which inflected and compound forms share.  Only terms
-that are clearly more frequent under one label get a weight, so that long texts
-do not gather noise.
+Besides a weight for each term, the machine learns a short vector for each word, and
+the products of these vectors weigh pairs of words: an insult together with a
+mention of a group can count more than the two apart, and two harmless words can
+be an insult together.  Terms are the words of a text and their beginnings, which
+inflected and compound forms share.  Only terms that are clearly more frequent
+under one label get a weight, so that long texts do not gather noise; vectors
+need no such difference, only words that occur often enough to meet others.
 """
 
 from __future__ import annotations
@@ -31,25 +32,29 @@ BEGINNINGS = range(3, 9)
 class Machine:
     """bias + sum of weights + half of (|sum of vectors|^2 - sum of |vectors|^2), through a sigmoid."""
 
+    size: int  # of the hash space
     bias: float
-    table: np.ndarray  # a row for each bucket: weight, then vector
+    buckets: np.ndarray  # those with a row, in order
+    table: np.ndarray  # a row for each of them: weight, then vector
 
     def score(self, buckets: np.ndarray) -> float:
-        rows = self.table[buckets].astype(np.float64)
+        at = np.searchsorted(self.buckets, buckets)
+        at = at[self.buckets.take(at, mode="clip") == buckets] if len(self.buckets) else at[:0]
+        rows = self.table[at]
         total, vectors = rows.sum(0), rows[:, 1:]
         raw = self.bias + total[0] + 0.5 * ((total[1:] ** 2).sum() - (vectors ** 2).sum())
         return float(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
 
 class Terms:
-    """Distinct buckets of the terms of a text."""
+    """Distinct buckets of the terms of a text; the upper half of the buckets is for whole words."""
 
     def __init__(self, buckets: int):
-        self._mask, self._known = buckets - 1, {}
+        self._half, self._known = buckets // 2, {}
 
     def _word(self, word: str) -> tuple[int, ...]:
-        starts = (word[:n] + "*" for n in BEGINNINGS if n < len(word))
-        return tuple(crc32(term.encode()) & self._mask for term in (word, *starts))
+        starts = (crc32(word[:n].encode()) % self._half for n in BEGINNINGS if n < len(word))
+        return self._half + crc32(word.encode()) % self._half, *starts
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self._known) > _KNOWN_WORDS:
@@ -63,25 +68,35 @@ class Terms:
         return np.fromiter(found, np.int32, len(found))
 
 
-def _telling(examples: list[np.ndarray], labels: np.ndarray, buckets: int, least_texts: int, least_z: float) -> np.ndarray:
-    """Buckets whose share of texts differs between the labels by ``least_z`` standard errors."""
-    counts = [np.bincount(np.concatenate([e for e, own in zip(examples, labels, strict=True) if own == label]),
-                          minlength=buckets) for label in (0, 1)]
+def _chosen(examples: list[np.ndarray], labels: np.ndarray, buckets: int, least_texts: int, least_z: float,
+            least_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets to learn, in order, and which of them get a weight.
+
+    These are buckets whose share of texts differs between the labels by ``least_z``
+    standard errors.  Words in ``least_share`` of all texts are learned in any case.
+    """
+    counts = np.zeros((2, buckets), np.int32)
+    for terms, label in zip(examples, labels.astype(int), strict=True):
+        counts[label, terms] += 1  # a text's buckets are distinct
     n = [np.sum(labels == label) for label in (0, 1)]
-    share = (counts[0] + counts[1]) / len(labels)
+    both = counts.sum(0)
+    share = both / len(labels)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n[0] + 1 / n[1]))
-    return np.flatnonzero((counts[0] + counts[1] >= least_texts) & (np.abs(counts[1] / n[1] - counts[0] / n[0]) >= least_z * error))
+    telling = (both >= least_texts) & (np.abs(counts[1] / n[1] - counts[0] / n[0]) >= least_z * error)
+    frequent = both >= max(least_texts, least_share * len(labels))
+    frequent[:buckets // 2] = False
+    used = np.flatnonzero(telling | frequent)
+    return used, telling[used]
 
 
 def _fit(examples: list[np.ndarray], labels: np.ndarray, buckets: int, factors: int, least_texts: int, least_z: float,
-         epochs: int, seed: int) -> Machine:
-    """Fit by AdaGrad on the logistic loss; buckets that tell nothing keep weight 0."""
-    table = np.zeros((buckets, factors + 1), np.float32)
+         least_share: float, epochs: int, seed: int) -> Machine:
+    """Fit by AdaGrad on the logistic loss."""
     rate = np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3)
     bias = float(np.log(rate / (1 - rate)))
     if not len(labels) or labels.min() == labels.max():
-        return Machine(bias, table)
-    used = _telling(examples, labels, buckets, least_texts, least_z)
+        return Machine(buckets, bias, np.zeros(0, np.int32), np.zeros((0, factors + 1)))
+    used, weighed = _chosen(examples, labels, buckets, least_texts, least_z, least_share)
     place = np.full(buckets, -1, np.int32)
     place[used] = np.arange(len(used))
     examples = [own[own >= 0] for own in (place[e] for e in examples)]
@@ -100,7 +115,7 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, buckets: int, factors:
             squares = np.bincount(text, (rows[:, 1:] ** 2).sum(1), len(some))
             raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares)
             error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[some]
-            slope = np.concatenate([np.ones((len(terms), 1)), sums[text, 1:] - rows[:, 1:]], axis=1) * error[text, None]
+            slope = np.concatenate([weighed[terms, None], sums[text, 1:] - rows[:, 1:]], axis=1) * error[text, None]
             touched, own = np.unique(terms, return_inverse=True)
             step = np.stack([np.bincount(own, column, len(touched)) for column in slope.T], axis=1) / len(some)
             step += 1e-5 * weights[touched]
@@ -108,18 +123,16 @@ def _fit(examples: list[np.ndarray], labels: np.ndarray, buckets: int, factors:
             weights[touched] -= 0.05 * step / np.sqrt(seen[touched])
             seen_bias += error.mean() ** 2
             bias -= 0.05 * error.mean() / np.sqrt(seen_bias)
-    table[used] = weights
-    return Machine(float(bias), table)
+    return Machine(buckets, float(bias), used.astype(np.int32), weights)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  most_rows: int = 12_000, buckets: int = 1 << 20, factors: int = 4, least_texts: int = 3, least_z: float = 4.0,
-                 epochs: int = 20, seed: int = 7) -> Machine:
+                 least_share: float = 0.01, epochs: int = 20, seed: int = 7) -> Machine:
     """Fit on the labelled documents, or on about ``most_rows`` of them chosen by a hash of their ids.
 
     Rows whose id, text or label is null are left out, and rows that share an id
-    count once.  ``buckets`` is a power of two.  Only the hashed terms of the
-    chosen rows reach the driver.  Without rows of both labels every text gets
+    count once.  Only the hashed terms of the chosen rows reach the driver.  Without rows of both labels every text gets
     the share of label 1, at least 0.001.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna().groupBy("id").agg(
@@ -140,17 +153,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     found = rows.groupBy("id").agg(F.max("label").alias("label"), F.min("terms").alias("terms")).toArrow().sort_by("id")
     examples = [np.frombuffer(t, np.int32) for t in found["terms"].to_pylist()]
     return _fit(examples, found["label"].to_numpy().astype(np.float64), buckets, factors,
-                least_texts, least_z, epochs, seed)
+                least_texts, least_z, least_share, epochs, seed)
 
 
 def toxicity(df: DataFrame, machine: Machine, text_col: str = "text") -> Column:
     """Score of each text from 0 to 1; higher: label 1 is likelier.  A null text counts as empty."""
-    shared = df.sparkSession.sparkContext.broadcast(machine)  # the table's size is fixed by its buckets and factors
-
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = shared.value
-        terms = Terms(len(machine.table))
+        terms = Terms(machine.size)
         for texts in batches:
             yield pa.array([machine.score(terms(t.as_py())) for t in texts], pa.float64())
 

@@ -216,3 +216,55 @@ def test_toxicity_without_labels(spark, texts):
     scores = [row[0] for row in texts.select(toxicity(texts, machine)).collect()]
     assert len(scores) == texts.count()
     assert all(0 <= score < 0.3 for score in scores)
+
+
+def test_toxicity_of_two_harmless_words(spark):
+    draw, rows = random.Random(4), []
+    plain = ["stone", "river", "paper", "green", "walks", "under", "often", "seven", "table", "cloud", "quiet", "music"]
+    for i in range(4000):  # made-up texts; only "blue" and "goat" together, or neither of them, are an insult
+        first, second = draw.random() < 0.5, draw.random() < 0.5
+        words = draw.sample(plain, 5) + ["blue"] * first + ["goat"] * second
+        rows.append((i, " ".join(draw.sample(words, len(words))), int(first == second)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id % 4 != 2").select("doc_id", "toxic"))
+    scored = docs.where("doc_id % 4 = 2").select("toxic", toxicity(docs, machine).alias("score")).collect()
+    assert sum((row["score"] >= 0.5) == bool(row["toxic"]) for row in scored) >= 0.97 * len(scored)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<body class="has-sidebar"><main class="content has-sidebar"><p>one</p></main></body>', "one"),
+    ('<article class="post comments-open"><p>one</p><div class="share-buttons">two</div></article>', "one"),
+    ('<article><p>one <svg class="i"/> two</p><p>three</p></article>', "one two\nthree"),
+    ("<article><p>" + "w " * 210 + "</p><p>one short line</p><p><a>a link</a></p></article>", "w " * 209 + "w\none short line\na link"),
+    ("<article><ul><li><a>one</a></li><li><a>two</a></li><li><a>three</a></li></ul></article>", "one\ntwo\nthree"),
+])
+def test_main_text_keeps_whole_articles(spark, page, text):
+    assert extract(page, fit_blocks(spark)) == text
+
+
+def test_main_text_of_pages_laid_out_at_random(spark):
+    rule, draw = fit_blocks(spark), random.Random(12)
+    inline = ["{}", "<b>{}</b>", '<a href="/x?a=1&amp;b">{}</a>', "<!-- no -->{}", "{}<script>if (a < b) {{ no }}</script>", '{}<img alt="no>">',
+              "<span class='nav-open'>{}</span>", "{}<svg><title>no</title></svg>"]
+    asides = ["<nav>{}</nav>", '<div class="site-footer">{}</div>', "<aside class=x>{}</aside>", '<div id="comments"><article>{}</article></div>',
+              '<section class="related-posts">{}</section>', "<form>{}</form>", '<div class="ad-slot top">{}</div>']
+    articles = ["<article>{}</article>", '<main id="main" class="no-sidebar wide">{}</main>', '<article class="post has-comments"><div>{}</div></article>']
+
+    def words() -> list[str]:
+        return [draw.choice(["river", "été", "R&D", "5 < 6", "stone", "a"]) for _ in range(draw.choice([1, 2, 9, 40, 250]))]
+
+    def marked(some: list[str]) -> str:
+        escaped = [w.replace("&", "&amp;").replace("<", "&lt;").replace("é", "&eacute;") for w in some]
+        return draw.choice([" ", "\n  "]).join(draw.choice(inline).format(w) if draw.random() < 0.3 else w for w in escaped)
+
+    for _ in range(150):
+        blocks, page = [], ""
+        for _ in range(draw.randint(1, 8)):
+            if draw.random() < 0.25:
+                page += draw.choice(asides).format(f"<p>{marked(words())}</p>")
+            else:
+                blocks.append(words())
+                page += draw.choice(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]).format(marked(blocks[-1]))
+        around = [draw.choice(asides).format(f"<p>{marked(words())}</p>") for _ in range(2)]
+        page = f"<html><body>{around[0]}{draw.choice(articles).format(page)}{around[1]}</body></html>"
+        assert extract(page, rule) == "\n".join(" ".join(block) for block in blocks)
