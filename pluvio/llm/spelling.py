@@ -14,49 +14,26 @@ counted where the texts lie.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
 from math import ceil, log, log2
+from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.llm.words import lower_ascii, parts
 from pluvio.llm.work import saved
 
 LETTERS = "a-zA-ZÀ-ÿ"
-_BETWEEN = re.compile(f"[^{LETTERS}]")
-# A task hands on its counts when it holds this many words, or has read this many characters.
-_MOST_WORDS, _MOST_CHARS = 1 << 17, 1 << 26
 # Longer rotations are compared by their digests.
 _LONG = 64
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = 6, least_count: int = 5) -> DataFrame:
     """(word, n): runs of letters, A-Z lower-cased, of ``least_length`` characters that occur ``least_count`` times."""
-    run = re.compile(f"[{LETTERS}]{{{least_length},}}")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, read = Counter(), 0
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                for part in parts(lower_ascii(text.as_py()), _BETWEEN):
-                    counts.update(run.findall(part))
-                    read += len(part)
-                    if len(counts) > _MOST_WORDS or read > _MOST_CHARS:
-                        yield rows()
-                        counts, read = Counter(), 0
-        if counts:
-            yield rows()
-
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).dropna()
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    runs = F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(f"[{LETTERS}]{{{least_length},}}"), F.lit(0))
+    # counted as written first, so that only distinct words are lower-cased
+    written = docs.select(F.explode(runs).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return written.groupBy(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.sum("n").alias("n")).where(
+        F.col("n") >= least_count)
 
 
 def _rotations(words: DataFrame) -> DataFrame:

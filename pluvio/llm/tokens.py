@@ -25,7 +25,7 @@ _CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _UNCLEAR = f" [{SPACE}]|[{SPACE}] ".replace("\\t-\\r", "\\x09-\\x0d")
 _WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LONG_WORD = 64
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
 _AT_ONCE = 1 << 19
 
 
@@ -51,7 +51,7 @@ class WordEncoder:
     one token, which no word without ``mark`` can give.
     """
 
-    def __init__(self, path: str, keeps_space: bool, joint: str, mark: str, most_words: int = 700_000):
+    def __init__(self, path: str, keeps_space: bool, joint: str, mark: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
