@@ -38,6 +38,7 @@ SPELLED = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-
 # How card numbers are written: undivided, in fours, or as 4, 6 and 4 or 5 digits.
 CARD_FORM = r"^(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{1,4}(?:[ -][0-9]{3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
 _CONTEXT = 40
+_CHUNK = 256
 # Words near a number that say it belongs to a person, or counts something else.
 PERSONAL = ("phone", "tel", "telefon", "téléphone", "teléfono", "call", "mobile", "handy", "fax", "ssn", "social security",
             "passport", "licence no", "account", "iban", "konto", "cuenta", "compte", "contact", "reach me", "whatsapp")
@@ -74,8 +75,17 @@ def _cut(text: Column, pattern: str) -> Column:
                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
 
 
-def _located(text: Column, pattern: str, holds: str) -> Column:
-    """Array of (start, end, match, before) in code points; only texts matching ``holds`` are searched."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _located(text: Column, pattern: str, holds: str = "") -> Column:
+    """Array of (start, end, match, before) in code points; only texts matching ``holds`` are searched.
+
+    Places are counted within chunks of matches first, as an array that grows by
+    one match at a time is copied each time.
+    """
     kind = "array<struct<start:int,end:int,match:string,before:string>>"
     none = F.array().cast(kind)
 
@@ -86,33 +96,34 @@ def _located(text: Column, pattern: str, holds: str) -> Column:
                         F.right(part["gap"], F.lit(_CONTEXT)).alias("before"))
         return F.when(part["match"].isNull(), done).otherwise(F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans")))
 
-    found = F.aggregate(_cut(text, pattern), F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(holds), found).otherwise(none)
+    def join(done: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"),
+                                                               s["match"].alias("match"), s["before"].alias("before")))
+        return F.struct((done["at"] + chunk["at"]).alias("at"), F.array_append(done["chunks"], moved).alias("chunks"))
 
+    def spans(parts: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(_CHUNK)), lambda first: F.aggregate(
+            F.slice(parts, first, F.lit(_CHUNK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+        return F.flatten(F.aggregate(chunks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("chunks")), join,
+                                     lambda done: done["chunks"]))
 
-def _runs(place: Column, least: int, most: int) -> Column:
-    """Every run of whole digit groups in a located match that has ``least`` to ``most`` digits, located like it."""
-    none = F.array().cast("array<struct<start:int,end:int,seen:int,upto:int>>")
+    return F.when(text.rlike(holds), _with(_cut(text, pattern), spans)).otherwise(none)
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end, upto = start + F.length(part["match"]), done["upto"] + F.length(_digits(part["match"]))
-        group = F.struct(start.alias("start"), end.alias("end"), done["upto"].alias("seen"), upto.alias("upto"))
-        return F.when(part["match"].isNull(), done).otherwise(F.struct(
-            end.alias("at"), upto.alias("upto"), F.array_append(done["groups"], group).alias("groups")))
 
+def _runs(place: Column, least: int, most: int, from_start: bool) -> Column:
+    """Every run of whole digit groups in a located match that has ``least`` to ``most`` digits, located like it."""
     def run(first: Column, last: Column) -> Column:
+        context = F.least(first["start"], F.lit(_CONTEXT))
         return F.struct((place["start"] + first["start"]).alias("start"), (place["start"] + last["end"]).alias("end"),
                         F.substring(place["match"], first["start"] + 1, last["end"] - first["start"]).alias("match"),
-                        F.right(F.concat(place["before"], F.left(place["match"], first["start"])), F.lit(_CONTEXT)).alias("before"))
+                        F.right(F.concat(place["before"], F.substring(place["match"], first["start"] - context + 1, context)), F.lit(_CONTEXT)).alias("before"))
 
     def all_runs(groups: Column) -> Column:
-        return F.flatten(F.transform(groups, lambda first, i: F.transform(F.filter(
-            F.slice(groups, i + 1, F.lit(most)), lambda last: (last["upto"] - first["seen"]).between(least, most)), lambda last: run(first, last))))
+        firsts = F.slice(groups, 1, 1) if from_start else groups
+        return F.filter(F.flatten(F.transform(firsts, lambda first, i: F.transform(F.slice(groups, i + 1, F.lit(most)), lambda last: run(first, last)))),
+                        lambda r: F.length(_digits(r["match"])).between(least, most))
 
-    groups = F.aggregate(_cut(place["match"], r"\(?[0-9]+"), F.struct(F.lit(0).alias("at"), F.lit(0).alias("upto"), none.alias("groups")),
-                         step, lambda done: done["groups"])
-    return F.element_at(F.transform(F.array(groups), all_runs), 1)
+    return _with(_located(place["match"], r"\(?[0-9]+"), all_runs)
 
 
 def _features(match: Column, before: Column) -> list[Column]:
@@ -192,39 +203,52 @@ def fit_judge(labelled: DataFrame, precision: float = 0.98, seed: int = 11) -> J
 
 # Kind, pattern, and what a text must hold for the pattern to be tried.
 _FORMATS = {"email": (EMAIL, "@"), "ip": (IP, "[0-9]"), "card": (CARD, "[0-9]"), "phone": (PHONE, r"\+[0-9]")}
-# Kind, pattern, what a text must hold, and how many digits the runs to propose in a match have; None: the match itself.
-_CANDIDATES = (("card", CARD, "[0-9](?:[ -]?[0-9]){13}", (13, 19)), ("number", NUMBER, "[0-9]", None),
+# Phone numbers go before what can stand inside their pattern.
+_IN_TURN = ("email", "phone", "card", "ip")
+# Kind, pattern, what a text must hold, and the runs of digit groups to propose in a match: least and most digits,
+# and whether only those at its start; None: the match itself.
+_CANDIDATES = (("card", CARD, "[0-9](?:[ -]?[0-9]){13}", (13, 19, False)), ("number", NUMBER, "[0-9]", (7, 12, True)),
                ("address", SPELLED, r"[(\[]at[)\]]", None))
 _SPANS = "array<struct<rank:int,loss:double,size:int,start:int,end:int>>"
 
 
-def _accepted(judge: Judge, rank: int, places: Column) -> Column:
-    """The spans proposed in located matches of a candidate's pattern that the trees accept."""
-    kind, _, _, digits = _CANDIDATES[rank]
-    if kind == "card":  # a valid match is a fixed format
-        places = F.filter(places, lambda p: ~_valid(kind, p["match"]))
-    proposed = F.flatten(F.transform(places, lambda p: _runs(p, *digits))) if digits else places
-    scored = F.transform(proposed, lambda s: F.struct(
-        F.lit(rank).alias("rank"), (-judge.score(s["match"], s["before"])).alias("loss"), (s["start"] - s["end"]).alias("size"),
-        s["start"].alias("start"), s["end"].alias("end")))
-    return F.filter(scored, lambda s: s["loss"] <= -judge.threshold)
-
-
 def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _best(spans: Column) -> Column:
-    """Spans without overlap: the first kinds' first, then the best-scored, the longest and the leftmost."""
-    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), lambda kept, new: F.when(
+def _chosen(judge: Judge, rank: int, place: Column) -> Column:
+    """The spans that the trees accept in one match of a candidate's pattern, without overlap.
+
+    Of overlapping cards the best-scored stays, then the longest and the leftmost; of a number the longest.
+    """
+    kind, _, _, runs = _CANDIDATES[rank]
+    scored = F.transform(_runs(place, *runs) if runs else F.array(place), lambda s: F.struct(
+        F.lit(rank).alias("rank"), (-judge.score(s["match"], s["before"])).alias("loss"), (s["start"] - s["end"]).alias("size"),
+        s["start"].alias("start"), s["end"].alias("end")))
+    accepted = F.filter(scored, lambda s: s["loss"] <= -judge.threshold)
+    if kind == "card":  # a valid match is a fixed format
+        accepted = F.when(_valid(kind, place["match"]), F.array().cast(_SPANS)).otherwise(accepted)
+    else:
+        accepted = F.transform(accepted, lambda s: F.struct(s["rank"].alias("rank"), F.lit(0.0).alias("loss"), *[s[c].alias(c) for c in ("size", "start", "end")]))
+    return F.aggregate(F.array_sort(accepted), F.array().cast(_SPANS), lambda kept, new: F.when(
         F.exists(kept, lambda old: _overlap(old, new)), kept).otherwise(F.array_append(kept, new)))
 
 
+def _apart(spans: Column) -> Column:
+    """Of spans (start, end, rank) those of rank 0 or more that overlap none of a lower rank, in order.
+
+    Spans of one rank don't overlap, and none holds more than two others, so comparing neighbours is enough.
+    """
+    return _with(F.array_sort(spans), lambda ordered: F.filter(ordered, lambda new, i: (new["rank"] >= 0) & ~F.exists(
+        F.slice(ordered, F.greatest(i - 3, F.lit(1)), F.lit(9)), lambda old: (old["rank"] < new["rank"]) & _overlap(old, new))))
+
+
 def find_personal_data(docs: DataFrame, judge: Judge, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id, ``base`` and ``added``: arrays of (kind, start, end), in code points, end exclusive.
 
-    ``base`` holds the fixed formats by kind and start, ``added`` the best of the
-    accepted candidates that overlap none of them.  A null text counts as empty; other
+    ``base`` holds the fixed formats by kind and start.  ``added`` holds the accepted
+    candidates in what these leave of the text; where kinds overlap, cards go before
+    numbers and these before addresses.  A null text counts as empty; other
     columns are ignored; repeated rows and null ids stay; an empty table gives no row.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -233,14 +257,19 @@ def find_personal_data(docs: DataFrame, judge: Judge, id_col: str = "doc_id", te
         found = F.filter(_located(text, pattern, holds), lambda s: _valid(kind, s["match"]))
         return F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
-    base = [spans(kind, *how) for kind, how in _FORMATS.items()]
-    more = [_accepted(judge, rank, _located(text, pattern, holds)) for rank, (_, pattern, holds, _) in enumerate(_CANDIDATES)]
-    free = F.filter("_more", lambda new: ~F.exists("base", lambda old: _overlap(old, new)))
+    rows = docs.select(F.col(id_col), F.concat(*[spans(kind, *how) for kind, how in _FORMATS.items()]).alias("base"), text.alias("_rest"))
+    for kind in _IN_TURN:  # blotted out with as many characters, so that places stay
+        rows = rows.withColumn("_rest", _replaced(F.col("_rest"), *_FORMATS[kind], lambda match, _, kind=kind: F.when(
+            _valid(kind, match), F.repeat(F.lit("\x01"), F.length(match))).otherwise(match)))
+    found = [F.flatten(F.transform(_located(F.col("_rest"), pattern, holds), partial(_chosen, judge, rank)))
+             for rank, (_, pattern, holds, _) in enumerate(_CANDIDATES)]
+    place = lambda s, rank: F.struct(s["start"].alias("start"), s["end"].alias("end"), rank.alias("rank"))
     kinds = F.array(*[F.lit(kind) for kind, *_ in _CANDIDATES])
-    in_order = F.array_sort(F.transform(_best(free), lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"), s["end"].alias("end"))))
-    return docs.select(F.col(id_col), F.concat(*base).alias("base"), F.concat(*more).alias("_more")).select(
-        id_col, "base", F.transform(in_order, lambda s: F.struct(
-            F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("added"))
+    fixed = F.transform("base", lambda s: place(s, F.lit(-1)))
+    more = F.transform("_more", lambda s: place(s, s["rank"]))
+    free = F.when(F.size("_more") > 0, _apart(F.concat(fixed, more))).otherwise(more)
+    return rows.select(id_col, "base", F.concat(*found).alias("_more")).select(id_col, "base", F.transform(free, lambda s: F.struct(
+        F.get(kinds, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("added"))
 
 
 def _replaced(text: Column, pattern: str, holds: str, replace: Callable[[Column, Column], Column]) -> Column:
@@ -254,7 +283,7 @@ def _replaced(text: Column, pattern: str, holds: str, replace: Callable[[Column,
 def _without_best(judge: Judge, rank: int, match: Column, gap: Column) -> Column:
     """A match of a candidate's pattern with the best accepted spans in it replaced."""
     place = F.struct(F.lit(0).alias("start"), F.length(match).alias("end"), match.alias("match"), F.right(gap, F.lit(_CONTEXT)).alias("before"))
-    found = F.array_sort(F.transform(_best(_accepted(judge, rank, F.array(place))), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    found = F.array_sort(F.transform(_chosen(judge, rank, place), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     return F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, s: F.struct(s["end"].alias("at"), F.concat(
         done["text"], F.substring(match, done["at"] + 1, s["start"] - done["at"]), F.lit(f"[{_CANDIDATES[rank][0].upper()}]")).alias("text")),
         lambda done: F.concat(done["text"], F.substring(match, done["at"] + 1, F.length(match))))
@@ -266,7 +295,7 @@ def redact(docs: DataFrame, judge: Judge, text_col: str = "text") -> DataFrame:
     Kinds are replaced one after another, so what is already replaced is not
     searched again.  All other columns stay as they are.
     """
-    for kind in ("email", "phone", "card", "ip"):
+    for kind in _IN_TURN:
         docs = docs.withColumn(text_col, _replaced(F.col(text_col), *_FORMATS[kind], lambda match, _, kind=kind: F.when(
             _valid(kind, match), f"[{kind.upper()}]").otherwise(match)))
     for rank, (_, pattern, holds, _) in enumerate(_CANDIDATES):

@@ -268,3 +268,22 @@ def test_main_text_of_pages_laid_out_at_random(spark):
         around = [draw.choice(asides).format(f"<p>{marked(words())}</p>") for _ in range(2)]
         page = f"<html><body>{around[0]}{draw.choice(articles).format(page)}{around[1]}</body></html>"
         assert extract(page, rule) == "\n".join(" ".join(block) for block in blocks)
+
+
+def test_phone_number_before_an_address(spark):
+    # made-up phone number
+    docs = spark.createDataFrame([(1, "+1 (366) 555-9807 10.20.30.40"), (2, "call 366 555 9807 12")], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in find_personal_data(docs, fit_judge(labelled_candidates(spark))).collect()}
+    assert [tuple(s) for s in found[1]["base"]] == [("ip", 18, 29)]
+    assert [tuple(s) for s in found[1]["added"]] == [("number", 3, 17)]
+    assert found[2]["added"][0]["start"] == 5
+
+
+def test_many_spans_take_time_in_proportion(spark):
+    judge = fit_judge(labelled_candidates(spark))
+    # made-up addresses and numbers
+    line = "kim@mail.example, (366) 555-9807 or call (366) 555-1234 "
+    docs = spark.createDataFrame([(n, line * n) for n in (1, 5_000)], "doc_id long, text string")
+    one, many = find_personal_data(docs, judge).orderBy("doc_id").collect()
+    assert len(many["base"]) == 5_000 * len(one["base"])
+    assert many["added"][-1]["end"] == one["added"][-1]["end"] + 4_999 * len(line)
