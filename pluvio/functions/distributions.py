@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -127,6 +128,31 @@ def normal_upper(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
+_NORMAL_CDF = np.frompyfunc(lambda z: 0.5 * math.erfc(-z / math.sqrt(2.0)), 1, 1)
+# Nodes and weights of Gauss-Legendre quadrature, exact to about 1e-12 for the smooth densities here.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
+
+
+def studentized_range_upper(q: float, k: float, df: float) -> float:
+    """Upper-tail p-value of the studentized range of ``k`` groups on ``df`` degrees of freedom.
+
+    The range of k normal values is averaged over the distribution of their
+    estimated standard deviation.
+    """
+    if q <= 0.0:
+        return 1.0
+    df = min(df, 1e8)  # beyond, the deviation is as good as known
+    reach = 10.0 / math.sqrt(2.0 * df)
+    low, high = max(0.0, 1.0 - reach), 1.0 + reach
+    s = low + (high - low) * (_NODES + 1) / 2
+    log_density = (df - 1) * np.log(s) - df * s * s / 2
+    density = _WEIGHTS * np.exp(log_density - log_density.max())
+    z = 8.0 * _NODES  # the largest of the k values
+    below = _NORMAL_CDF(z).astype(float) - _NORMAL_CDF(z - q * s[:, None]).astype(float)
+    within = k * 8.0 * (_WEIGHTS * np.exp(-z * z / 2) / math.sqrt(2 * math.pi) * below ** (k - 1)).sum(1)
+    return min(1.0, max(0.0, 1.0 - float((density * within).sum() / density.sum())))
+
+
 def _valid(*values) -> bool:
     return all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in values)
 
@@ -143,6 +169,12 @@ def f_upper_p(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
                       for a, b, c in zip(f, d1, d2)], dtype="float64")
 
 
+@pandas_udf(DoubleType())
+def studentized_range_upper_p(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([studentized_range_upper(float(a), float(b), float(c)) if _valid(a, b, c) and b > 1 and c > 0 else None
+                      for a, b, c in zip(q, k, df)], dtype="float64")
+
+
 @pandas_udf(DoubleType())
 def chi2_upper_p(x: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([chi2_upper(float(a), float(b)) if _valid(a, b) and b > 0 else None

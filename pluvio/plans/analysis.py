@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.operators import approx, correlation, distribution, findings, inference, quality, stations, summary
-from pluvio.schema import DIMENSIONS, DRY, MEASURES, RAINY, READING_COLUMNS
+from pluvio.functions.labels import canonical_region, canonical_season
+from pluvio.operators import (approx, comparisons, correlation, distribution, drift, findings, gaps, inference, quality,
+                              stations, summary)
+from pluvio.schema import DIMENSIONS, DRY, INTEGER_MEASURES, MEASURES, RAINY, READING_COLUMNS, REGIONS, SEASONS
+from pluvio.session import kept, output_path
 from pluvio.sources.observations import (clean_expressions, read_observations, read_table, readings)
 
 TEMP = "temperature_moyenne"
@@ -227,6 +230,49 @@ def anova_all_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.anova_all(readings(spark, base_dir), MEASURES, DIMENSIONS)
 
 
+LEVELS = {"region": REGIONS, "saison": SEASONS}
+
+
+def welch_t_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch's t-test of every pair of regions and of the seasons, for each measure."""
+    moments = comparisons.level_moments(comparisons.long_values(readings(spark, base_dir), MEASURES, DIMENSIONS))
+    return comparisons.welch(comparisons.level_pairs(moments, MEASURES, LEVELS))
+
+
+def tukey_hsd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pairs of regions differ on each measure, adjusted for the number of regions."""
+    moments = comparisons.level_moments(comparisons.long_values(readings(spark, base_dir), MEASURES, ["region"]))
+    return comparisons.tukey(moments, MEASURES, {"region": REGIONS}).drop("grouping")
+
+
+def guided_group_tests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each measure between regions and between seasons, by the test that its variances call for.
+
+    Writes the pairs of regions that Tukey's test compares, for measures that differ between regions.
+    """
+    target = out_dir or output_path(spark, "guided-tests")
+    values = comparisons.long_values(readings(spark, base_dir), MEASURES, DIMENSIONS)
+    moments = kept(comparisons.level_moments(values))
+    tests = kept(comparisons.guided(values, moments, MEASURES, LEVELS))
+    differ = tests.where((F.col("grouping") == "region") & F.col("significant")).select("variable")
+    comparisons.tukey(moments.where("grouping = 'region'"), MEASURES, {"region": REGIONS}).drop("grouping").join(
+        F.broadcast(differ), "variable", "left_semi").write.mode("overwrite").parquet(f"{target}/region_pairs")
+    return tests
+
+
+def input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model feature, how far the inputs of scoring requests are from the readings."""
+    requests = read_table(spark, base_dir, "score_requests").select(
+        *[F.col(f"inputs.{c}").alias(c) for c in INTEGER_MEASURES], *[F.col(f"inputs.{c}").alias(f"{c}_sent") for c in DIMENSIONS],
+        canonical_region("inputs.region").alias("region"), canonical_season("inputs.saison").alias("saison"))
+    return drift.input_drift(readings(spark, base_dir), requests, INTEGER_MEASURES, DIMENSIONS)
+
+
+def station_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of more than 30 days in which a station sent nothing.  Copies don't matter, so the feed is read as it is."""
+    return gaps.station_outages(read_observations(spark, base_dir))
+
+
 def chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chi-square test of independence of region and season."""
     return inference.chi_square(readings(spark, base_dir), "region", "saison")

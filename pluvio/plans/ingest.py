@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pluvio.session import output_path
+from pluvio.operators.gaps import fill_from_near
+from pluvio.schema import MODEL_TARGET
+from pluvio.session import kept, output_path
 from pluvio.sources import corrections as corr
 from pluvio.sources import csv_upload
 from pluvio.sources.observations import clean_observations as clean
@@ -78,3 +81,15 @@ def ignored_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uploaded CSV lines rejected by the loader, with file, line number, text and reason."""
     return csv_upload.quarantine(csv_upload.parse_lines(read_table(spark, base_dir, "csv_lines")))
+
+
+def fill_missing_temperatures(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimate missing temperatures from stations up to 200 km away on the same day.
+
+    Writes all readings with the estimates filled in and flagged; returns the estimated ones.
+    """
+    target = out_dir or output_path(spark, "filled-readings")
+    rows = kept(clean(read_observations(spark, base_dir)))
+    fill_from_near(rows, read_table(spark, base_dir, "stations"), MODEL_TARGET).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).where("estimated").select(
+        "obs_id", "station_id", "observed_at", F.col(MODEL_TARGET).alias("estimate"), "n_sources")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pluvio.operators import models
 from pluvio.schema import (DIMENSIONS, INTEGER_MEASURES, MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES,
                            READING_COLUMNS)
-from pluvio.session import output_path, work_dir
+from pluvio.session import kept, output_path, work_dir
 from pluvio.sources.observations import clean_expressions, read_table, readings
 from pluvio.functions.labels import canonical_region, canonical_season
 
@@ -32,12 +32,6 @@ def prepared_rows(spark: SparkSession, base_dir: str, checkpoint: bool = False)
     return kept(rows) if checkpoint else rows
 
 
-def kept(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and read from the shared work folder by every later pass."""
-    work_dir(rows.sparkSession)
-    return rows.checkpoint(eager=True)
-
-
 def spread_for_trees(rows: DataFrame) -> DataFrame:
     """Kept rows in partitions that tree learners can pass over in parallel.
 
