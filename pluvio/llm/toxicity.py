@@ -12,6 +12,7 @@ need no such difference, only words that occur often enough to meet others.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 100_000
 # Lengths of the beginnings that count as terms.
 BEGINNINGS = range(3, 9)
 
@@ -52,20 +53,20 @@ class Terms:
     def __init__(self, buckets: int):
         self._half, self._known = buckets // 2, {}
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
         starts = (crc32(word[:n].encode()) % self._half for n in BEGINNINGS if n < len(word))
-        return self._half + crc32(word.encode()) % self._half, *starts
+        return array("i", (self._half + crc32(word.encode()) % self._half, *starts)).tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        known, found = self._known, set()
+        known, found = self._known, []
         for word in set(_WORD.findall(text.lower())):
             buckets = known.get(word)
             if buckets is None:
-                buckets = known[word] = self._word(word)
-            found.update(buckets)
-        return np.fromiter(found, np.int32, len(found))
+                buckets = self._word(word)
+                if len(known) < _KNOWN_WORDS:  # frequent words come early
+                    known[word] = buckets
+            found.append(buckets)
+        return np.unique(np.frombuffer(b"".join(found), np.int32))
 
 
 def _chosen(examples: list[np.ndarray], labels: np.ndarray, buckets: int, least_texts: int, least_z: float,
