@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pluvio.functions.columns import as_double
+from pluvio.operators import boosting
 from pluvio.schema import DIMENSIONS, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES
 
 # Deepest tree MLlib accepts; stands for "unlimited depth".
@@ -37,10 +40,6 @@ DEFAULT_SEED = 42
 DEFAULT_TEST_SIZE = 0.2
 
 
-class LearnerUnavailable(RuntimeError):
-    """Raised when a model family needs a learner that is not installed."""
-
-
 class InvalidSpec(ValueError):
     """Raised for a model request that cannot be trained."""
 
@@ -133,13 +132,7 @@ def estimator(model_type: str, params: Mapping | None = None, seed: int = DEFAUL
         return GBTRegressor(featuresCol="features", labelCol="label", lossType="squared",
                             maxIter=p["n_estimators"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
                             cacheNodeIds=True, seed=seed)
-    try:
-        from xgboost.spark import SparkXGBRegressor
-    except ImportError as err:
-        raise LearnerUnavailable(
-            "xgboost is not installed: the regularised boosting learner is unavailable") from err
-    return SparkXGBRegressor(features_col="features", label_col="label", n_estimators=p["n_estimators"],
-                             max_depth=p["max_depth"], learning_rate=p["learning_rate"])
+    raise InvalidSpec(f"{model_type} is not an MLlib learner")
 
 
 def effective_params(model_type: str, params: Mapping | None) -> dict:
@@ -161,13 +154,24 @@ def effective_params(model_type: str, params: Mapping | None) -> dict:
 
 
 def fit(rows: DataFrame, features: Sequence[str], model_type: str, params: Mapping | None = None,
-        seed: int = DEFAULT_SEED) -> PipelineModel:
-    """Fit a pipeline (assemble features, regress) on rows with a ``label`` column."""
+        seed: int = DEFAULT_SEED) -> PipelineModel | boosting.BoostedTrees:
+    """Fit a pipeline (assemble features, regress) on rows with a ``label`` column; boosted trees for ``xgboost``."""
+    if model_type == "xgboost":
+        p = effective_params(model_type, params)
+        return boosting.fit(rows, features, p["n_estimators"], p["max_depth"], p["learning_rate"])
     est = estimator(model_type, params, seed)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     return Pipeline(stages=[assembler, est]).fit(rows)
 
 
+def save(model: PipelineModel | boosting.BoostedTrees, spark: SparkSession, path: str) -> None:
+    """Store a fitted model, replacing an earlier one at the path."""
+    if isinstance(model, boosting.BoostedTrees):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def split_metrics(pred: DataFrame, by: str = "split") -> DataFrame:
     """Per split: n, r2 = 1 - SSE/SST, rmse = sqrt(SSE/n), mae."""
     err = F.col("label") - F.col("prediction")
@@ -185,25 +189,31 @@ def train_and_evaluate(split_rows: DataFrame, features: Sequence[str], model_typ
     train = split_rows.where(F.col("split") == "train")
     model = fit(train, features, model_type, params, seed)
     if model_path:
-        model.write().overwrite().save(model_path)
+        save(model, split_rows.sparkSession, model_path)
     scored = model.transform(split_rows)
     metrics = split_metrics(scored).select("split", "n", "r2", "rmse", "mae")
     return model, metrics, scored
 
 
-def feature_importances(model: PipelineModel, features: Sequence[str]) -> DataFrame:
-    """(feature, importance, rank) from a fitted tree model or linear coefficients."""
+def importance_values(model: PipelineModel | boosting.BoostedTrees, features: Sequence[str]) -> list[tuple[str, float]]:
+    """Each feature's share of the gain in a tree model, or the size of its coefficient in a linear one."""
+    if isinstance(model, boosting.BoostedTrees):
+        total = sum(model.gains.values()) or 1.0
+        return [(f, model.gains[f] / total) for f in features]
     last = model.stages[-1]
     if hasattr(last, "featureImportances"):
-        values = last.featureImportances.toArray().tolist()
-    else:
-        values = [abs(float(c)) for c in last.coefficients.toArray().tolist()]
-    return ranked_terms(list(zip(features, values)))
+        return list(zip(features, last.featureImportances.toArray().tolist(), strict=True))
+    return [(f, abs(float(c))) for f, c in zip(features, last.coefficients.toArray().tolist(), strict=True)]
 
 
-def ranked_terms(pairs: Sequence[tuple[str, float]]) -> DataFrame:
+def feature_importances(model: PipelineModel | boosting.BoostedTrees, features: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
+    """(feature, importance, rank) of a fitted model."""
+    return ranked_terms(importance_values(model, features), spark)
+
+
+def ranked_terms(pairs: Sequence[tuple[str, float]], spark: SparkSession | None = None) -> DataFrame:
     """(feature, importance, rank) from the few values of a fitted model."""
-    spark = SparkSession.getActiveSession()
+    spark = spark or SparkSession.getActiveSession()
     rows = [(f, float(v), i) for i, (f, v) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "feature string, importance double, _order int")
     return df.select("feature", "importance",
@@ -349,3 +359,31 @@ def parse_params(text: str | None) -> dict:
         return {}
     obj = json.loads(text)
     return obj if isinstance(obj, dict) else {}
+
+
+def depth_by_folds(rows: DataFrame, features: Sequence[str], depths: Sequence[int], folds: int = 5, trees: int = DEFAULT_TREES,
+                   seed: int = DEFAULT_SEED, running: int = 4) -> DataFrame:
+    """(max_depth, n, rmse, r2, best) of forests by cross-validation; up to ``running`` fits at a time.
+
+    A hash of the key ``obs_id`` deals the rows to folds, the same for every depth.  Each
+    fold is predicted by a forest fitted on the others, and the errors of all folds count together.
+    """
+    digest = F.conv(F.substring(F.md5(F.concat_ws("|", F.lit(f"fold {seed}"), F.col("obs_id").cast("string"))), 1, 8), 16, 10)
+    rows = rows.withColumn("_fold", (digest.cast("long") % folds).cast("int"))
+
+    def errors(job: tuple[int, int]) -> tuple[int, int, float]:
+        depth, fold = job
+        model = fit(rows.where(F.col("_fold") != fold), features, "random_forest", {"n_estimators": trees, "max_depth": depth}, seed)
+        n, sse = model.transform(rows.where(F.col("_fold") == fold)).agg(F.count("*"), F.sum(F.pow(F.col("label") - F.col("prediction"), 2))).first()
+        return depth, n, sse or 0.0
+
+    with ThreadPoolExecutor(running) as pool:
+        # the deepest, which take longest, go first
+        found = list(pool.map(inheritable_thread_target(rows.sparkSession)(errors), [(d, f) for d in sorted(depths, reverse=True) for f in range(folds)]))
+    spread = rows.agg(F.var_pop("label") * F.count("*")).first()[0]
+    table = []
+    for depth in sorted(depths):
+        n, sse = (sum(part[i] for part in found if part[0] == depth) for i in (1, 2))
+        table.append((depth, n, (sse / n) ** 0.5 if n else None, 1 - sse / spread if spread else None))
+    best = min(table, key=lambda row: (row[2] is None, row[2], row[0]))[0]
+    return rows.sparkSession.createDataFrame([(*row, row[0] == best) for row in table], "max_depth int, n bigint, rmse double, r2 double, best boolean")

@@ -9,20 +9,28 @@ so a lost executor recomputes from the checkpoint, not from the raw feed.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from math import ceil
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators import models
 from pluvio.schema import (DIMENSIONS, INTEGER_MEASURES, MEASURES, MODEL_FEATURES, MODEL_TARGET, MODEL_TYPES,
                            READING_COLUMNS)
-from pluvio.session import kept, output_path, work_dir
+from pluvio.session import kept, output_path
 from pluvio.sources.observations import clean_expressions, read_table, readings
 from pluvio.functions.labels import canonical_region, canonical_season
 
-# Rows that a task of a tree learner passes over.
-ROWS_PER_PARTITION = 1_000_000
+# Rows that a task of a tree learner passes over: enough to outweigh the histograms
+# it sends, while there are free task slots, and no more than this at any size.
+LEAST_ROWS, MOST_ROWS = 50_000, 1_000_000
+# Models that are fitted at the same time.
+RUNNING_FITS = 4
 
 
 def prepared_rows(spark: SparkSession, base_dir: str, checkpoint: bool = False) -> DataFrame:
@@ -33,14 +41,10 @@ def prepared_rows(spark: SparkSession, base_dir: str, checkpoint: bool = False)
 
 
 def spread_for_trees(rows: DataFrame) -> DataFrame:
-    """Kept rows in partitions that tree learners can pass over in parallel.
-
-    Their number follows the rows, with one for each task slot at least, as
-    adaptive execution may leave a small table in a single partition.
-    """
+    """Kept rows in partitions that tree learners can pass over in parallel."""
     rows = kept(rows)
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(slots, ceil(rows.count() / ROWS_PER_PARTITION)))
+    n, slots = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return kept(rows.repartition(max(1, ceil(n / MOST_ROWS), min(slots, ceil(n / LEAST_ROWS)))))
 
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,30 +61,47 @@ def _split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.train_test_split(spread_for_trees(prepared_rows(spark, base_dir)))
 
 
-def _train(spark: SparkSession, base_dir: str, model_type: str) -> DataFrame:
-    return models.train_and_evaluate(_split_rows(spark, base_dir), MODEL_FEATURES, model_type,
-                                     model_path=output_path(spark, f"model-{model_type}"))[1]
+def _train(spark: SparkSession, base_dir: str, model_type: str, out_dir: str | None) -> DataFrame:
+    """Fit on the training split and write the model, its feature importances and its test predictions."""
+    target = out_dir or output_path(spark, f"model-{model_type}")
+    model, metrics, scored = models.train_and_evaluate(_split_rows(spark, base_dir), MODEL_FEATURES, model_type,
+                                                       model_path=os.path.join(target, "model"))
+    models.feature_importances(model, MODEL_FEATURES, spark).write.mode("overwrite").parquet(os.path.join(target, "feature_importances"))
+    _test_predictions(scored).write.mode("overwrite").parquet(os.path.join(target, "test_predictions"))
+    return metrics
+
+
+def _test_predictions(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("split") == "test").select("obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
 
-def train_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_linear(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """OLS on the training split; train and test metrics. Saves the model."""
-    return _train(spark, base_dir, "linear")
+    return _train(spark, base_dir, "linear", out_dir)
 
 
-def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Random forest (100 trees, deepest allowed) on the training split; train and test metrics."""
-    return _train(spark, base_dir, "random_forest")
+    return _train(spark, base_dir, "random_forest", out_dir)
 
 
-def train_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_gradient_boosting(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted trees (100 rounds, depth 3, rate 0.1) on the training split; train and test metrics."""
-    return _train(spark, base_dir, "gradient_boosting")
+    return _train(spark, base_dir, "gradient_boosting", out_dir)
 
 
-def train_xgboost(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Regularised boosting on the training split; fails with a clear error without the learner."""
-    models.estimator("xgboost")
-    return _train(spark, base_dir, "xgboost")
+def train_xgboost(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Regularised boosting (100 rounds, depth 3, rate 0.1) on the training split; train and test metrics."""
+    return _train(spark, base_dir, "xgboost", out_dir)
+
+
+def tune_random_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Depths 5, 10 and 20 of the temperature forest by five-fold cross-validation; writes the best, fitted on all rows."""
+    rows = spread_for_trees(prepared_rows(spark, base_dir))
+    tried = models.depth_by_folds(rows, MODEL_FEATURES, (5, 10, 20), running=RUNNING_FITS)
+    depth = tried.where("best").first()["max_depth"]
+    models.save(models.fit(rows, MODEL_FEATURES, "random_forest", {"max_depth": depth}), spark, out_dir or output_path(spark, "tuned-forest"))
+    return tried
 
 
 def multiple_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +122,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-split temperatures beside the linear model's predictions, with their joint range."""
     _, _, scored = models.train_and_evaluate(_split_rows(spark, base_dir), MODEL_FEATURES, "linear")
-    test = scored.where(F.col("split") == "test").select("obs_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    test = _test_predictions(scored)
     rng = test.agg(F.min(F.least("actual", "predicted")).alias("lo"),
                    F.max(F.greatest("actual", "predicted")).alias("hi"))
     return test.crossJoin(F.broadcast(rng))
@@ -178,51 +199,97 @@ def prepared_requests(requests: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.select(*cols)
 
 
+def _fitted_specs(spark: SparkSession, base_dir: str, use: Callable[[Row, list[str], DataFrame, object], object]) -> list[tuple[Row, object, str | None]]:
+    """(spec, what ``use`` returned, error) for every training request.
+
+    ``use`` gets the spec, its features, its rows with their split, and the fitted model.  A few specs
+    run at a time, over one preparation of the readings; each fit is a distributed job of its own, and a failing one leaves the others alone.
+    """
+    r = spread_for_trees(readings(spark, base_dir))
+    codes = kept(models.label_codes(r))
+
+    def run(spec: Row) -> tuple[Row, object, str | None]:
+        features = list(spec["features"]) if spec["features"] is not None else [c for c in READING_COLUMNS if c != spec["target"]]
+        error = _spec_error(spec["model_type"], spec["target"], features)
+        if error:
+            return spec, None, error
+        try:
+            seed = int(spec["split_seed"])
+            rows = models.training_rows(r, spec["target"], features, codes=codes).withColumn("split", models.split_column(
+                "obs_id", seed, float(spec["test_size"])))
+            model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"], models.parse_params(spec["params"]), seed)
+            return spec, use(spec, features, rows, model), None
+        except Exception as e:  # belongs to this request's row
+            return spec, None, str(e) or type(e).__name__
+
+    specs = read_table(spark, base_dir, "model_specs").orderBy("spec_id").collect()  # requests that people write
+    with ThreadPoolExecutor(RUNNING_FITS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), specs))
+
+
+def train_model_specs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit of every requested model on its own target and features, and the best one of each target.
+
+    Writes each model and its feature importances.
+    """
+    target = out_dir or output_path(spark, "model-specs")
+
+    def evaluate(spec: Row, features: list[str], rows: DataFrame, model: object) -> tuple:
+        name = f"spec_id={spec['spec_id']}"
+        models.save(model, spark, os.path.join(target, "models", name))
+        models.feature_importances(model, features, spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "feature_importances", name))
+        found = {row["split"]: row for row in models.split_metrics(model.transform(rows)).collect()}
+        train, test = (found.get(split, dict.fromkeys(("r2", "rmse", "mae"))) for split in ("train", "test"))
+        return train["r2"], test["r2"], test["rmse"], test["mae"]
+
+    results = [(spec["spec_id"], spec["model_type"], spec["target"], spec["features"], *(found or (None,) * 4), error)
+               for spec, found, error in _fitted_specs(spark, base_dir, evaluate)]
+    table = spark.createDataFrame(results, "spec_id bigint, model_type string, target string, features array<string>, train_r2 double, test_r2 double, "
+                                           "test_rmse double, test_mae double, error string")
+    first = F.row_number().over(Window.partitionBy("target").orderBy(F.desc_nulls_last("test_r2"), "spec_id"))
+    return table.join(F.broadcast(_complete_rows(spark, base_dir, results)), "spec_id", "left").select(
+        "spec_id", "model_type", "target", "n", "train_r2", "test_r2", "test_rmse", "test_mae",
+        ((first == 1) & F.col("test_r2").isNotNull()).alias("best"), "error")
+
+
+def _complete_rows(spark: SparkSession, base_dir: str, specs: list[tuple]) -> DataFrame:
+    """(spec_id, n): readings with target and features, for each valid spec, counted in one pass."""
+    counts = []
+    for id_, model_type, target, features, *_ in specs:
+        features = features if features is not None else [c for c in READING_COLUMNS if c != target]
+        if _spec_error(model_type, target, features) is None:
+            complete = reduce(and_, [F.col(c).isNotNull() for c in (target, *features)])
+            counts.append(F.struct(F.lit(id_).cast("long").alias("spec_id"), F.count_if(complete).alias("n")))
+    if not counts:
+        return spark.createDataFrame([], "spec_id bigint, n bigint")
+    return readings(spark, base_dir).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def train_and_predict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the model each valid training request names and score that spec's scoring requests.
 
-    The specs table is a short list of training requests, so the loop over
-    specs runs on the driver; each fit is a distributed MLlib job on the
-    checkpointed readings.  Models are saved under ``out_dir``; invalid specs
-    and unavailable learners are written to ``out_dir/spec_errors``.
+    Writes each model, its predictions, and the errors of specs that can't be trained.
     """
-    target_dir = out_dir or output_path(spark, "train-and-predict")
-    work_dir(spark)
-    r = spread_for_trees(readings(spark, base_dir))
-    codes = models.label_codes(r).checkpoint(eager=True)
-    reqs = prepared_requests(read_table(spark, base_dir, "score_requests"), codes).checkpoint(eager=True)
-    specs = read_table(spark, base_dir, "model_specs").orderBy("spec_id").collect()
-    outputs, errors = [], []
-    for spec in specs:
-        features = list(spec["features"]) if spec["features"] is not None else \
-            [c for c in READING_COLUMNS if c != spec["target"]]
-        err = _spec_error(spec["model_type"], spec["target"], features)
-        if err is None:
-            try:
-                rows = models.training_rows(r, spec["target"], features, codes=codes)
-                rows = rows.withColumn("split", models.split_column(
-                    "obs_id", int(spec["split_seed"]), float(spec["test_size"])))
-                model = models.fit(rows.where(F.col("split") == "train"), features, spec["model_type"],
-                                   models.parse_params(spec["params"]), int(spec["split_seed"]))
-                model.write().overwrite().save(os.path.join(target_dir, f"spec-{spec['spec_id']}"))
-            except Exception as e:  # one request's failure is reported and leaves the others alone
-                err = str(e) or type(e).__name__
-        if err is not None:
-            errors.append((int(spec["spec_id"]), err))
-            continue
-        defaulted = F.lit(False)
-        for f in features:
-            defaulted = defaulted | F.col(f"{f}__default")
-        mine = reqs.where(F.col("spec_id") == int(spec["spec_id"])) \
-            .select("request_id", "spec_id", *features, defaulted.alias("defaulted"))
-        outputs.append(model.transform(mine).select("request_id", "spec_id",
-                                                    F.col("prediction").cast("double").alias("prediction"),
-                                                    "defaulted"))
-    spark.createDataFrame(errors, "spec_id bigint, error string").write.mode("overwrite") \
-        .parquet(os.path.join(target_dir, "spec_errors"))
-    if not outputs:
-        return spark.createDataFrame([], "request_id bigint, spec_id bigint, prediction double, defaulted boolean")
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+    target = out_dir or output_path(spark, "train-and-predict")
+    asked = os.path.join(target, "requests")
+    codes = models.label_codes(readings(spark, base_dir))
+    # written once by spec, so that each model reads its own requests only
+    prepared_requests(read_table(spark, base_dir, "score_requests"), codes).repartition("spec_id").write.mode("overwrite").partitionBy(
+        "spec_id").parquet(asked)
+    requests = spark.read.parquet(asked)
+
+    def predict(spec: Row, features: list[str], rows: DataFrame, model: object) -> str:
+        models.save(model, spark, os.path.join(target, "models", f"spec_id={spec['spec_id']}"))
+        defaulted = reduce(or_, [F.col(f"{f}__default") for f in features])
+        mine = requests.where(F.col("spec_id") == spec["spec_id"]).select("request_id", *features, defaulted.alias("defaulted"))
+        path = os.path.join(target, "predictions", f"spec_id={spec['spec_id']}")
+        model.transform(mine).select("request_id", F.lit(spec["spec_id"]).cast("long").alias("spec_id"), F.col("prediction").cast("double").alias(
+            "prediction"), "defaulted").write.mode("overwrite").parquet(path)
+        return path
+
+    done = _fitted_specs(spark, base_dir, predict)
+    spark.createDataFrame([(spec["spec_id"], error) for spec, _, error in done if error], "spec_id bigint, error string").write.mode(
+        "overwrite").parquet(os.path.join(target, "spec_errors"))
+    schema = "request_id bigint, spec_id bigint, prediction double, defaulted boolean"
+    paths = [path for _, path, error in done if not error]
+    return reduce(DataFrame.union, [spark.read.schema(schema).parquet(path) for path in paths], spark.createDataFrame([], schema))

@@ -1,12 +1,10 @@
 """Model operators: codes, split, OLS against NumPy, scoring defaults, tree properties, comparisons."""
 
-import importlib.util
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.operators import models
+from pluvio.operators import boosting, models
 from pluvio.plans import modelling
 from pluvio.schema import MODEL_FEATURES
 
@@ -71,7 +69,8 @@ def planted(spark, n=3000):
 
 
 @pytest.mark.parametrize("model_type,params", [("random_forest", {"n_estimators": 20, "max_depth": 6}),
-                                               ("gradient_boosting", {"n_estimators": 30})])
+                                               ("gradient_boosting", {"n_estimators": 30}),
+                                               ("xgboost", {"n_estimators": 40})])
 def test_trees_beat_the_mean_and_rank_noise_last(spark, model_type, params):
     rows = models.train_test_split(planted(spark))
     model, metrics, _ = models.train_and_evaluate(rows, ["x1", "x2", "noise"], model_type, params)
@@ -82,12 +81,35 @@ def test_trees_beat_the_mean_and_rank_noise_last(spark, model_type, params):
     assert imp["x1"] == 1 and imp["noise"] == 3
 
 
-def test_missing_learner_is_reported_not_raised(spark):
+def test_a_failing_model_is_reported_not_raised(spark):
     rows = models.train_test_split(planted(spark, 500))
-    out = {r["model"]: r for r in models.compare_models(rows, ["x1", "x2", "noise"], ["linear", "xgboost"]).collect()}
+    out = {r["model"]: r for r in models.compare_models(rows, ["x1", "x2", "noise"], ["linear", "xgboost"], {"xgboost": {"n_estimators": 0}}).collect()}
     assert out["linear"]["test_r2"] is not None and out["linear"]["error"] is None
-    if importlib.util.find_spec("xgboost") is None:
-        assert out["xgboost"]["test_r2"] is None and "xgboost" in out["xgboost"]["error"]
+    assert out["xgboost"]["test_r2"] is None and "out of range" in out["xgboost"]["error"]
+
+
+def test_boosted_trees_are_stored_and_split_where_a_plain_search_would(spark, tmp_path):
+    rows = planted(spark, 400).withColumn("x1", F.round("x1")).withColumn("x2", F.round("x2"))
+    model = boosting.fit(rows, ["x1", "x2"], rounds=12, depth=1, rate=1.0, l2=2.0)
+    data = np.array([(r["x1"], r["x2"], r["label"]) for r in rows.collect()])
+    left = data[:, 2] - data[:, 2].mean()
+    for tree in model.trees:
+        best = max(((left[low].sum() ** 2 / (low.sum() + 2) + left[~low].sum() ** 2 / ((~low).sum() + 2)), i, t)
+                   for i in (0, 1) for t in np.unique(data[:, i])[:-1] for low in [data[:, i] <= t])
+        assert (tree.feature[0], tree.threshold[0]) == best[1:]
+        low = data[:, best[1]] <= best[2]
+        left = left - np.where(low, left[low].sum() / (low.sum() + 2), left[~low].sum() / ((~low).sum() + 2))
+    model.save(spark, str(tmp_path / "trees"))
+    again = boosting.BoostedTrees.load(spark, str(tmp_path / "trees"))
+    found = [[r["prediction"] for r in m.transform(rows).orderBy("obs_id").collect()] for m in (model, again)]
+    assert found[0] == found[1]
+    assert np.allclose(data[:, 2] - np.array(found[0]), left)
+
+
+def test_depth_by_folds_predicts_each_row_once(spark):
+    out = models.depth_by_folds(planted(spark, 600), ["x1", "x2", "noise"], (1, 6), folds=3, trees=5).collect()
+    assert [(r["max_depth"], r["n"], r["best"]) for r in out] == [(1, 600, False), (6, 600, True)]
+    assert all(0 < r["r2"] < 1 for r in out)
 
 
 def test_best_model_and_verdict_rules(spark):
@@ -126,7 +148,7 @@ def test_train_and_predict_rows_and_defaults(spark, sf0001):
         feats = list(s["features"]) if s["features"] is not None else \
             [c for c in modelling.READING_COLUMNS if c != s["target"]]
         ok = modelling._spec_error(s["model_type"], s["target"], feats) is None
-        if ok and (s["model_type"] != "xgboost" or importlib.util.find_spec("xgboost") is not None):
+        if ok:
             trainable.add(sid)
     reqs = read_table(spark, sf0001, "score_requests").collect()
     expected = {r["request_id"] for r in reqs if r["spec_id"] in trainable}
