@@ -2,7 +2,7 @@
 
 Each job writes its result (and side reports) with overwrite semantics under
 an output folder, so a rerun over the same input replaces what an earlier run
-wrote and never appends.  The returned DataFrame reads the written table
+wrote and never appends.  Corrections are merged into a table that stays in place.  The returned DataFrame reads the written table
 back, so callers see exactly what was stored.
 """
 
@@ -21,6 +21,7 @@ from pluvio.sources import csv_upload
 from pluvio.sources.observations import clean_observations as clean
 from pluvio.sources.observations import cleaning_report as cleaning_report_of
 from pluvio.sources.observations import read_observations, read_table
+from pluvio.sources.tables import table_home, upsert
 
 
 def clean_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def clean_observations(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def ingest_csv_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the uploaded CSV lines by their header; write good rows and quarantine bad lines."""
-    target = out_dir or output_path(spark, "csv-ingest")
+    target = out_dir or table_home(spark, "csv-ingest", base_dir)
     lines = read_table(spark, base_dir, "csv_lines")
     parsed = csv_upload.parse_lines(lines).persist()
     try:
@@ -51,14 +52,25 @@ def csv_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply late corrections to the cleaned readings; write the current readings and ignored corrections."""
-    target = out_dir or output_path(spark, "current-readings")
-    readings = clean(read_observations(spark, base_dir))
+    """Bring the tables of current readings and of ignored corrections up to date; returns the current readings.
+
+    Both are kept by month, and only months whose rows changed are written, from the feed's readings of these months.
+    """
+    target = out_dir or table_home(spark, "current-readings", base_dir)
+    raw = read_observations(spark, base_dir)
     corrections = corr.normalise(read_table(spark, base_dir, "corrections"))
-    current, ignored = corr.merge(readings, corrections)
-    current.write.mode("overwrite").parquet(os.path.join(target, "readings"))
-    ignored.write.mode("overwrite").parquet(os.path.join(target, "ignored_corrections"))
-    return spark.read.parquet(os.path.join(target, "readings"))
+    month = lambda column: F.date_format(column, "yyyy-MM")
+
+    def current(months: list[str] | None) -> DataFrame:
+        rows = raw if months is None else raw.where(month("observed_at").isin(months))
+        return corr.merge(clean(rows), corrections)[0].withColumn("month", month("observed_at"))
+
+    def ignored(months: list[str] | None) -> DataFrame:
+        rows = corr.merge(clean(raw), corrections)[1].withColumn("month", month("corrected_at"))
+        return rows if months is None else rows.where(F.col("month").isin(months))
+
+    upsert(spark, ignored, os.path.join(target, "ignored_corrections"), "month", "correction_id")
+    return upsert(spark, current, os.path.join(target, "readings"), "month", "obs_id")
 
 
 def correction_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
