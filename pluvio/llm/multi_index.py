@@ -65,12 +65,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.5, least: int = 2000, centroids: int = 32,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.4, centroids: int = 128,
             sample: int = 16_384, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 3) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest rows found for each query; score is the Euclidean distance.
 
-    A query visits cells until they hold ``share`` of the different vectors, and
-    ``least`` of them or all.  More ``centroids`` for each half make finer cells.
+    A query visits cells until they hold ``share`` of the different vectors.  More ``centroids`` for each half make finer cells.
     Codebooks are fitted on about ``sample`` vectors.  Null ids and vectors that
     are null, empty, zero or hold a null or non-finite component take no part, nor
     do those of another dimension than most.  A query's own id is never its
@@ -110,7 +109,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
     for row in indexed.groupBy("cell").agg(F.count("*").alias("n"), F.count_if(F.col("copy") == 1).alias("m")).collect():
         held[row["cell"]], distinct[row["cell"]] = row["n"], row["m"]
     starts = np.cumsum(held) - held
-    wanted = max(ceil(share * different), min(least, different))
+    wanted = ceil(share * different)
     chunks = ceil(n_queries / BLOCK) or 1
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +144,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
                 out[0].append(np.full(len(best), id_)), out[1].append(ids[at][best]), out[2].append(exact[best])
         return pa.table([np.concatenate(o) for o in out], names=["query_id", "id", "score"])
 
-    first, count = (F.element_at(F.lit(x.tolist()), F.col("cell") + 1) for x in (starts, held))
-    members = indexed.withColumn("block", F.floor((first + F.pmod(F.xxhash64("id"), count)) / BLOCK)).select(
+    # one row for each cell
+    places = F.broadcast(vectors.sparkSession.createDataFrame(pa.table([np.arange(len(held)), starts, held], ["cell", "first", "count"])))
+    members = indexed.join(places, "cell").withColumn("block", F.floor((F.col("first") + F.pmod(F.xxhash64("id"), F.col("count"))) / BLOCK)).select(
         "id", "vector", "cell", "block", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
     asking = asked.mapInArrow(visits, "block long, id long, vector array<double>, cells array<int>").withColumn(
         "chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))

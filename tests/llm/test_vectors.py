@@ -58,7 +58,7 @@ def test_nearest_is_exact_when_all_cells_are_visited(spark):
 
 def test_nearest_finds_most_with_half_of_the_cells(spark):
     table, rows = vectors(spark, 3000)
-    found = nearest(table, table.where("vec_id % 100 = 0"), share=0.5, least=10, centroids=8).collect()
+    found = nearest(table, table.where("vec_id % 100 = 0"), share=0.5, centroids=8).collect()
     hits = 0
     for query in range(0, len(rows), 100):
         best = {i for _, i in sorted((math.dist(rows[query][1], v), i) for i, v in rows if i != query)[:10]}
