@@ -28,6 +28,9 @@ from pyspark.sql.types import DoubleType
 _TINY = 1e-300
 _EPS = 1e-15
 _MAX_ITER = 200_000
+# Beyond these degrees of freedom an estimated variance is as good as known, and the
+# differences of huge logarithms below would lose more digits than that costs.
+_KNOWN_VARIANCE = 1e8
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -52,8 +55,8 @@ def _beta_cf(a: float, b: float, x: float) -> float:
         step = d * c
         h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function of {a}, {b}, {x} does not converge")
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -106,6 +109,8 @@ def t_two_sided(t: float, df: float) -> float:
     """Two-sided p-value of Student's t on ``df`` degrees of freedom."""
     if math.isinf(t):
         return 0.0
+    if df > _KNOWN_VARIANCE:
+        return math.erfc(abs(t) / math.sqrt(2.0))
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
@@ -115,6 +120,8 @@ def f_upper(f: float, d1: float, d2: float) -> float:
         return 0.0
     if f <= 0.0:
         return 1.0
+    if d2 > _KNOWN_VARIANCE:
+        return gammaincc(d1 / 2.0, d1 * f / 2.0)
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
@@ -141,7 +148,7 @@ def studentized_range_upper(q: float, k: float, df: float) -> float:
     """
     if q <= 0.0:
         return 1.0
-    df = min(df, 1e8)  # beyond, the deviation is as good as known
+    df = min(df, _KNOWN_VARIANCE)
     reach = 10.0 / math.sqrt(2.0 * df)
     low, high = max(0.0, 1.0 - reach), 1.0 + reach
     s = low + (high - low) * (_NODES + 1) / 2

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.functions.distributions import studentized_range_upper, t_two_sided
+from pluvio.functions.distributions import f_upper, studentized_range_upper, t_two_sided
 from pluvio.operators import comparisons, inference
 from pluvio.plans import analysis
 
@@ -69,3 +69,9 @@ def test_comparison_jobs(spark, sf0001):
     assert {row["feature"] for row in analysis.input_drift(spark, sf0001).where("drift between 0 and 1").collect()} == {
         "humidite", "precipitations", "vitesse_vent", "region", "saison"}
     assert analysis.station_outages(spark, sf0001).where("days < 30").count() == 0
+
+
+def test_p_values_hold_at_very_many_rows():
+    for t in (0.5, 2.0, 5.0):
+        assert t_two_sided(t, 9.9e7) == pytest.approx(t_two_sided(t, 1e11), rel=1e-5)
+        assert f_upper(t, 4, 9.9e7) == pytest.approx(f_upper(t, 4, 1e11), rel=1e-5)
