@@ -78,6 +78,11 @@ def correction_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return corr.conflicts(read_table(spark, base_dir, "corrections"))
 
 
+def correction_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of correction, updates and deletes applied and ignored."""
+    return corr.activity(clean(read_observations(spark, base_dir)), corr.normalise(read_table(spark, base_dir, "corrections")))
+
+
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copies dropped and values nulled per column by the cleaning of the reading feed."""
     return cleaning_report_of(read_observations(spark, base_dir))

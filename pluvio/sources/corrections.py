@@ -125,3 +125,15 @@ def conflicts(corrections: DataFrame) -> DataFrame:
         (F.count_distinct("raw_value") + F.max(F.col("raw_value").isNull().cast("int")))
         .cast("bigint").alias("distinct_values")
     ).where(F.col("n") >= 2)
+
+
+def activity(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per day, how many updates and deletes the merge applies and ignores, and how many corrections ask for neither.
+
+    A correction counts as applied also where a later one or a delete overrides it.
+    """
+    action, applied = F.col("action"), F.col("problem").isNull()
+    return classify(corrections, readings).groupBy(F.to_date("corrected_at").alias("day")).agg(
+        *[F.count_if((action == kind) & (applied if done == "applied" else ~applied)).alias(f"{kind}s_{done}")
+          for kind in ("update", "delete") for done in ("applied", "ignored")],
+        F.count_if(~action.isin("update", "delete")).alias("other_ignored"))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pluvio.plans import ingest
+from pluvio.sources.corrections import activity, normalise
 from pluvio.sources.tables import upsert
 
 
@@ -47,3 +48,14 @@ def test_uploads_are_replaced_in_place(spark, sf0001):
     first, second = (ingest.ingest_csv_lines(spark, sf0001) for _ in range(2))
     assert first.inputFiles()[0].rsplit("/", 1)[0] == second.inputFiles()[0].rsplit("/", 1)[0]
     assert second.count() > 0
+
+
+def test_correction_activity_counts_each_correction_once(spark):
+    readings = spark.createDataFrame([(1,), (2,)], "obs_id long")
+    rows = [(1, "update", "humidite", "50"), (1, " UPDATE ", "humidite", "500"), (1, "update", "colour", "5"), (1, "update", None, "5"), (9, "update", "region", "Nord"),
+            (2, "Delete", None, None), (9, "delete", None, None), (2, "renew", None, None), (2, "update", "region", None)]
+    corrections = spark.createDataFrame([(i, *row, "2024-05-06 10:00:00") for i, row in enumerate(rows)],
+                                        "correction_id long, obs_id long, action string, column_name string, new_value string, at string")
+    corrections = corrections.withColumn("corrected_at", F.col("at").cast("timestamp_ntz")).withColumn("reason", F.lit(None).cast("string"))
+    (day,) = activity(readings, normalise(corrections)).collect()
+    assert tuple(day)[1:] == (2, 4, 1, 1, 1)
