@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import as_double
-from pluvio.functions.distributions import studentized_range_upper_p, t_two_sided_p
-from pluvio.operators.inference import SIGNIFICANCE, anova_from_moments
+from pluvio.functions.distributions import chi2_upper_p, studentized_range_upper_p, t_two_sided_p
+from pluvio.operators.inference import SIGNIFICANCE, anova_from_moments, value_ranks
 from pluvio.operators.quantiles import exact_quantiles
 
 TEST = ["variable", "grouping"]
@@ -98,3 +98,20 @@ def guided(values: DataFrame, moments: DataFrame, measures: Sequence[str], level
     chosen = F.when(test == "anova", F.col("f_")).when(test == "welch", F.col("w_")).otherwise(F.col("t_"))
     return tests.select(*TEST, F.coalesce("n", F.lit(0)).alias("n"), "homogeneous", test.alias("test"), chosen.alias("chosen")).select(
         *TEST, "n", "homogeneous", "test", "chosen.*")
+
+
+def rank_tests(values: DataFrame, measures: Sequence[str], groupings: Sequence[str]) -> DataFrame:
+    """Kruskal-Wallis test of each measure and grouping: (variable, grouping, k, n, h, p_value, significant, effect).
+
+    Equal values share the mean of their ranks.  ``effect`` is the share of the ranks' variance that lies between
+    the levels.  With fewer than two levels, or if all values are equal, the test is null.
+    """
+    off_middle = (F.col("lo") + F.col("hi") - F.col("n") - 1) / 2
+    levels = value_ranks(values, TEST, within=["level"]).withColumn("d", off_middle).groupBy(*TEST, "level").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("d")).alias("d"), F.sum(F.col("c") * F.col("d") * F.col("d")).alias("dd"))
+    effect = F.when(F.count("*") > 1, F.least(F.lit(1.0), F.try_divide(F.sum(F.col("d") * F.col("d") / F.col("n")), F.sum("dd"))))
+    tests = levels.groupBy(*TEST).agg(F.count("*").alias("k"), F.sum("n").alias("n"), effect.alias("effect")).withColumn("h", (F.col("n") - 1) * F.col("effect"))
+    asked = values.sparkSession.createDataFrame([(m, g) for m in measures for g in groupings], "variable string, grouping string")
+    return asked.join(tests, TEST, "left").fillna(0, ["k", "n"]).withColumn(
+        "p_value", F.when(F.col("h").isNotNull(), chi2_upper_p("h", (F.col("k") - 1).cast("double")))).select(
+        *TEST, "k", "n", "h", "p_value", (F.col("p_value") < SIGNIFICANCE).alias("significant"), "effect")

@@ -167,30 +167,32 @@ def simple_regression(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) ->
 
 # --------------------------------------------------------------------------- Shapiro-Wilk
 
-def value_ranks(long: DataFrame, by: Sequence[str], value: str = "x", buckets: int = 4096) -> DataFrame:
-    """Rank ranges of distinct values: (by..., x, c, lo, hi, n), ranks 1-based.
+def value_ranks(long: DataFrame, by: Sequence[str], value: str = "x", buckets: int = 4096, within: Sequence[str] = ()) -> DataFrame:
+    """Rank ranges of distinct values: (by..., x, within..., c, lo, hi, n), ranks 1-based.
 
     A value occurring c times occupies ranks lo..hi = lo+c-1.  The distinct
     values are placed in ``buckets`` equal-width buckets over each group's
     range; bucket counts (a small table) give each bucket's rank offset, and a
     window partitioned by (group, bucket) ranks values inside a bucket, so no
-    task sorts more than one bucket.
+    task sorts more than one bucket.  With columns ``within``, c counts a value's
+    rows for each of their levels, while lo and hi are the ranks of all its rows.
     """
-    freq = long.groupBy(*by, value).agg(F.count("*").alias("c"))
+    freq = long.groupBy(*by, value, *within).agg(F.count("*").alias("c"))
     rng = freq.groupBy(*by).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"), F.sum("c").alias("n"))
     width = F.try_divide(F.col("_mx") - F.col("_mn"), F.lit(float(buckets)))
     bucket = F.when(F.col("_mx") == F.col("_mn"), F.lit(0)).otherwise(
         F.least(F.floor(F.try_divide(F.col(value) - F.col("_mn"), width)), F.lit(buckets - 1)))
     placed = freq.join(rng, list(by)) if by else freq.crossJoin(F.broadcast(rng))
-    placed = placed.select(*by, value, "c", "n", bucket.cast("int").alias("_b"))
+    placed = placed.select(*by, value, *within, "c", "n", bucket.cast("int").alias("_b"))
     bcount = placed.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
     offs = bcount.select(*by, "_b", (F.sum("_bc").over(
         Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*by, "_b").orderBy(value)
+    ties = F.sum("c").over(in_order.rangeBetween(0, 0)) if within else F.col("c")
     ranked = placed.join(offs, [*by, "_b"]).select(
-        *by, value, "c", "n",
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.sum("c").over(within)).alias("hi"))
-    return ranked.select(*by, value, "c", (F.col("hi") - F.col("c") + 1).alias("lo"), "hi", "n")
+        *by, value, *within, "c", "n", ties.alias("_ties"),
+        (F.coalesce(F.col("_off"), F.lit(0)) + F.sum("c").over(in_order.rangeBetween(Window.unboundedPreceding, 0))).alias("hi"))
+    return ranked.select(*by, value, *within, "c", (F.col("hi") - F.col("_ties") + 1).alias("lo"), "hi", "n")
 
 
 # Royston (1992) polynomial corrections of the two largest Shapiro-Wilk

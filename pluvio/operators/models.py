@@ -18,6 +18,7 @@ import os
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -278,6 +279,47 @@ def coefficient_importance(rows: DataFrame, features: Sequence[str]) -> DataFram
                        F.row_number().over(Window.orderBy(F.desc("importance"), "_order")).cast("int").alias("rank"))
 
 
+def backtest(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame:
+    """(period, n_train, n_test, bias, mae, rmse, r2): each period predicted by OLS on all earlier ones; the first has no row.
+
+    Counts, means and covariances of each period are computed once, and those of earlier periods are put together, so
+    all models come from one pass over ``rows`` and a second one measures their errors.  The driver
+    holds one row for each period, such as a year.  Errors are null where earlier rows don't determine the model.
+    """
+    names = [*features, "label"]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    moments = rows.groupBy(period).agg(F.count("*").alias("n"), F.array(*[F.avg(c) for c in names]).alias("means"),
+                                       F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("covariances")).orderBy(period).collect()
+    n, mean, spread, fitted = 0, np.zeros(len(names)), np.zeros((len(names), len(names))), []
+    for m in moments:
+        if n:
+            fitted.append((m[period], n, m["n"], _coefficients(mean, spread)))
+        own = np.zeros_like(spread)
+        for (a, b), value in zip(pairs, m["covariances"], strict=True):
+            own[names.index(a), names.index(b)] = own[names.index(b), names.index(a)] = value * m["n"]
+        gap = np.array(m["means"]) - mean
+        spread += own + np.outer(gap, gap) * n * m["n"] / (n + m["n"])
+        mean += gap * m["n"] / (n + m["n"])
+        n += m["n"]
+    models = rows.sparkSession.createDataFrame(fitted, f"{period} {rows.schema[period].dataType.simpleString()}, n_train long, n_test long, b array<double>")
+    predicted = sum((F.col("b")[i + 1] * F.col(f) for i, f in enumerate(features)), F.col("b")[0])
+    off = F.col("off")
+    errors = rows.join(F.broadcast(models.where("b is not null").select(period, "b")), period).select(period, "label", (predicted - F.col("label")).alias("off")).groupBy(
+        period).agg(F.avg(off).alias("bias"), F.avg(F.abs(off)).alias("mae"), F.sqrt(F.avg(off * off)).alias("rmse"),
+                    (1 - F.try_divide(F.avg(off * off), F.var_pop("label"))).alias("r2"))
+    return models.drop("b").join(errors, period, "left")
+
+
+def _coefficients(mean: np.ndarray, spread: np.ndarray) -> list[float] | None:
+    """Intercept and coefficients from the means and centred cross products of features and label, or None if not unique."""
+    x, y = spread[:-1, :-1], spread[:-1, -1]
+    scale = np.sqrt(np.diag(x))
+    if not scale.all() or np.linalg.matrix_rank(x / np.outer(scale, scale), tol=1e-9, hermitian=True) < len(x):
+        return None
+    b = np.linalg.solve(x / np.outer(scale, scale), y / scale) / scale
+    return [float(mean[-1] - b @ mean[:-1]), *b.tolist()]
+
+
 # --------------------------------------------------------------------------- scoring
 
 def score_inputs(requests: DataFrame, coefs: DataFrame, codes: DataFrame, numeric: Sequence[str],

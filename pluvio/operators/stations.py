@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.columns import as_double
+from pluvio.operators.inference import simple_regression
 from pluvio.operators.quantiles import exact_quantiles
 from pluvio.schema import MEASURES
 
@@ -147,3 +148,16 @@ def station_monthly_anomalies(readings: DataFrame, stations: DataFrame,
                        .join(per_region, ["region", "month"], "left")
                        .select("station_id", "month", "region", "n", "station_mean", "region_mean",
                                (F.col("station_mean") - F.col("region_mean")).alias("anomaly")))
+
+
+def station_drift(readings: DataFrame, measure: str = "temperature_moyenne") -> DataFrame:
+    """(station_id, n, trend_per_year, r, p_value, drifting): least squares of ``measure`` on time for each station.
+
+    A year has 365.25 days, and seasons are not removed.  The trend is null with fewer than three
+    values or a single time; a constant measure has trend 0 and no r.
+    """
+    start = F.lit("2000-01-01").cast("timestamp_ntz")
+    years = F.timestamp_diff("MICROSECOND", start, F.col("observed_at")) / (365.25 * 86_400e6)
+    rows = readings.where(F.col("station_id").isNotNull()).select("station_id", years.alias("years"), measure)
+    return simple_regression(rows, "years", measure, by=["station_id"]).select(
+        "station_id", "n", F.col("slope").alias("trend_per_year"), "r", "p_value", F.col("significant").alias("drifting"))

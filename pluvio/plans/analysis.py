@@ -8,15 +8,19 @@ only model fitting runs eagerly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.labels import canonical_region, canonical_season
-from pluvio.operators import (approx, comparisons, correlation, distribution, drift, findings, gaps, inference, quality,
+from pluvio.operators import (approx, climate, comparisons, correlation, distribution, drift, findings, gaps, inference, quality,
                               stations, summary)
+from pluvio.operators.requests import TestRequest, run_requests
 from pluvio.schema import DIMENSIONS, DRY, INTEGER_MEASURES, MEASURES, RAINY, READING_COLUMNS, REGIONS, SEASONS
 from pluvio.session import kept, output_path
 from pluvio.sources.observations import (clean_expressions, read_observations, read_table, readings)
+from pluvio.sources.tables import table_home
 
 TEMP = "temperature_moyenne"
 HUM = "humidite"
@@ -260,6 +264,28 @@ def guided_group_tests(spark: SparkSession, base_dir: str, out_dir: str | None =
     return tests
 
 
+def rank_group_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each measure between regions and between seasons by ranks, whatever its distribution."""
+    return comparisons.rank_tests(comparisons.long_values(readings(spark, base_dir), MEASURES, DIMENSIONS), MEASURES, DIMENSIONS)
+
+
+# What requested_tests runs when it is given nothing else; the last two show how bad choices are reported.
+SAMPLE_REQUESTS = (
+    TestRequest("shapiro_wilk", HUM),
+    TestRequest("levene", WIND, "saison"),
+    TestRequest("t_test", RAIN, "region", ("Sud", "Nord")),
+    TestRequest("anova", HUM, "saison"),
+    TestRequest("levene", "region", "saison"),
+    TestRequest("anova", TEMP, "station_id"),
+)
+
+
+def requested_tests(spark: SparkSession, base_dir: str, requests: Sequence[TestRequest] = SAMPLE_REQUESTS) -> DataFrame:
+    """The tests that a user asks for, each on a chosen measure and grouping; a bad choice is reported in its row."""
+    rows = kept(readings(spark, base_dir).select(*MEASURES, *DIMENSIONS))
+    return run_requests(rows, requests, MEASURES, LEVELS)
+
+
 def input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model feature, how far the inputs of scoring requests are from the readings."""
     requests = read_table(spark, base_dir, "score_requests").select(
@@ -419,6 +445,30 @@ def daily_region_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return stations.period_means(readings(spark, base_dir), "region", "day")
 
 
+def station_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend of each station's temperature over time, to find drifting sensors."""
+    return stations.station_drift(readings(spark, base_dir))
+
+
+def region_month_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much warmer and wetter each month was than the region's normal for that calendar month."""
+    return climate.month_anomalies(readings(spark, base_dir), "region", {"temp": TEMP, "rain": RAIN})
+
+
+def heat_waves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three or more days in a row that were hotter than nine in ten days of their region."""
+    return climate.heat_waves(readings(spark, base_dir), "region", TEMP)
+
+
+def seasonal_label_consistency(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usual season of each region and month, and how many readings say otherwise; writes those readings."""
+    target = out_dir or table_home(spark, "unusual-seasons", base_dir)
+    r = readings(spark, base_dir)
+    usual = kept(climate.usual_labels(r, "region", "saison"))
+    climate.unusual_labels(r, usual, "region", "saison").write.mode("overwrite").parquet(target)
+    return usual
+
+
 # --------------------------------------------------------------------------- approximate
 
 def approx_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,6 +109,13 @@ def multiple_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.multiple_regression(prepared_rows(spark, base_dir, checkpoint=True), MODEL_FEATURES)
 
 
+def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the linear temperature model of all earlier years predicts each year."""
+    r = readings(spark, base_dir).withColumn("year", F.year("observed_at"))
+    rows = kept(models.training_rows(r, MODEL_TARGET, MODEL_FEATURES, key="year", codes=models.label_codes(r)))
+    return models.backtest(rows, MODEL_FEATURES, "year")
+
+
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """R2, RMSE and MAE of the all-readings OLS fit."""
     return models.regression_metrics(prepared_rows(spark, base_dir, checkpoint=True), MODEL_FEATURES)

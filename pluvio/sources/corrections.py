@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.functions.labels import canonical_region, canonical_season
-from pluvio.schema import CLEAN_COLUMNS, INTEGER_MEASURES, READING_COLUMNS, VALID_RANGES
+from pluvio.schema import CLEAN_COLUMNS, INTEGER_MEASURES, MEASURES, READING_COLUMNS, VALID_RANGES
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -137,3 +137,15 @@ def activity(readings: DataFrame, corrections: DataFrame) -> DataFrame:
         *[F.count_if((action == kind) & (applied if done == "applied" else ~applied)).alias(f"{kind}s_{done}")
           for kind in ("update", "delete") for done in ("applied", "ignored")],
         F.count_if(~action.isin("update", "delete")).alias("other_ignored"))
+
+
+def impact(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(region, saison, variable, n_before, n_after, mean_before, mean_after) for each pair of labels with readings before or after."""
+    def sums(readings: DataFrame, side: str) -> DataFrame:
+        return readings.where(F.col("region").isNotNull() & F.col("saison").isNotNull()).groupBy("region", "saison").agg(
+            *[F.struct(F.count(m).alias("n"), F.avg(m).alias("mean")).alias(f"{m}_{side}") for m in MEASURES])
+
+    pairs = sums(before, "before").join(sums(after, "after"), ["region", "saison"], "full")
+    entries = [F.struct(F.lit(m).alias("variable"), *[F.coalesce(F.col(f"{m}_{side}.n"), F.lit(0)).alias(f"n_{side}") for side in ("before", "after")],
+                        *[F.col(f"{m}_{side}.mean").alias(f"mean_{side}") for side in ("before", "after")]) for m in MEASURES]
+    return pairs.select("region", "saison", F.inline(F.array(*entries)))

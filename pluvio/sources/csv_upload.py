@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.schema import INTEGER_MEASURES, READING_COLUMNS
+from pluvio.operators.quantiles import exact_quantiles
+from pluvio.schema import INTEGER_MEASURES, MEASURES, READING_COLUMNS
 
 # A comma and the field after it, with quoted parts whole.  Lines are read from
 # their end, so a quote without a partner belongs to the first field that has one.
@@ -124,3 +125,31 @@ def file_summary(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.count_if(s == "good").alias("good"),
         F.count_if(s == "skipped").alias("skipped"), F.count_if(s == "bad").alias("bad"),
         F.bool_and("header_ok").alias("header_ok"))
+
+
+def file_profile(parsed: DataFrame, fence: float = 1.5) -> DataFrame:
+    """(file_name, column, rows, missing, mean, min, q1, median, q3, max, outliers), six rows per file.
+
+    Each file is a data set of its own: its good lines, as they are typed.  Outliers lie more than ``fence`` interquartile
+    ranges outside the quartiles.  Labels have only rows and missing; a file without good lines has zeros
+    and nulls.  ``parsed`` is read several times.
+    """
+    good = F.col("status") == "good"
+
+    def profile(c: str) -> Column:
+        x = F.when(good, F.col(c)).cast("double") if c in MEASURES else F.lit(None).cast("double")
+        return F.struct(F.lit(c).alias("column"), F.count_if(good).alias("rows"), F.count_if(good & F.col(c).isNull()).alias("missing"),
+                        F.avg(x).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max")).alias(f"_{c}")
+
+    keys = ["file_name", "column"]
+    profiles = parsed.groupBy("file_name").agg(*[profile(c) for c in READING_COLUMNS]).select(
+        "file_name", F.inline(F.array(*[F.col(f"_{c}") for c in READING_COLUMNS])))
+    values = parsed.where(good).select("file_name", F.inline(F.array(*[F.struct(F.lit(m).alias("column"), F.col(m).cast("double").alias("x")) for m in MEASURES]))).where(
+        F.col("x").isNotNull())
+    quartiles = exact_quantiles(values, keys, "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"], few_groups=False).drop("n")
+    reach = fence * (F.col("q3") - F.col("q1"))
+    outliers = values.join(quartiles, keys).where((F.col("x") < F.col("q1") - reach) | (F.col("x") > F.col("q3") + reach)).groupBy(*keys).agg(
+        F.count("*").alias("outliers"))
+    count = F.when(F.col("column").isin(MEASURES), F.coalesce("outliers", F.lit(0)))
+    return profiles.join(quartiles, keys, "left").join(outliers, keys, "left").select(
+        *keys, "rows", "missing", "mean", "min", "q1", "median", "q3", "max", count.alias("outliers"))

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pluvio.session import work_dir
 
@@ -30,6 +31,16 @@ def stored(spark: SparkSession, path: str, like: DataFrame, part: str, key: str)
     return spark.read.schema(like.schema).parquet(path).where(F.col(key).isNotNull()).drop(part)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def upsert(spark: SparkSession, build: Callable[[list[str] | None], DataFrame], path: str, part: str, key: str) -> DataFrame:
     """Bring the table at ``path`` in line with ``build(None)`` and return its rows.
 
@@ -40,15 +51,11 @@ def upsert(spark: SparkSession, build: Callable[[list[str] | None], DataFrame],
     """
     wanted = build(None)
     now = _digests(wanted, part, key)
-    try:
-        before = _digests(spark.read.schema(wanted.schema).parquet(path), part, key)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        before = None
-    if before is None:
+    there = read_if_there(spark, path, wanted.schema)
+    if there is None:
         wanted.write.partitionBy(part).parquet(path)
         return stored(spark, path, wanted, part, key)
+    before = _digests(there, part, key)
     same = now.alias("now").join(before.alias("before"), part, "full").select(
         part, F.col("now.n").isNull().alias("gone"), (F.col("now.n").eqNullSafe(F.col("before.n")) & F.col("now.digest").eqNullSafe(F.col("before.digest"))).alias("same"))
     changed = same.where("not same").collect()  # one row per partition

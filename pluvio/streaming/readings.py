@@ -30,18 +30,26 @@ watermark never drops a row the lateness rule accepts (given arrival order).
 from __future__ import annotations
 
 import os
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-from pluvio.schema import CLEAN_COLUMNS
+from pluvio.schema import CLEAN_COLUMNS, READING_COLUMNS
 from pluvio.sources.observations import OBSERVATIONS_SCHEMA, clean_columns
+from pluvio.sources.tables import read_if_there
 
 # Days after the observation day a reading may still arrive.
 ALLOWED_LATENESS_DAYS = 3
 
+CONDITION_COLUMNS = ["obs_id", "observed_at", "humidite", "precipitations", "vitesse_vent", "region", "saison", "temperature_moyenne"]
+CONDITIONS_SCHEMA = StructType([
+    OBSERVATIONS_SCHEMA["station_id"], *StructType().add("n_readings", LongType()), *[OBSERVATIONS_SCHEMA[c] for c in CONDITION_COLUMNS],
+    *StructType().add("batch", LongType())])
+
 
 @dataclass
 class StreamPaths:
@@ -139,3 +147,49 @@ def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
             q.stop()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def _newest(tables: list[DataFrame], before: int) -> tuple[int, DataFrame] | None:
+    """(position, rows) of the table with the highest batch number below ``before``."""
+    numbers = [table.agg(F.max("batch")).first()[0] if table is not None else None for table in tables]
+    known = [(n, i) for i, n in enumerate(numbers) if n is not None and n < before]
+    return (max(known)[1], tables[max(known)[1]]) if known else None
+
+
+def _copies(spark: SparkSession, output: str) -> list[DataFrame | None]:
+    return [read_if_there(spark, os.path.join(output, copy), CONDITIONS_SCHEMA) for copy in ("a", "b")]
+
+
+def current_conditions(spark: SparkSession, output: str) -> DataFrame:
+    """The live table that ``start_current_conditions`` keeps at ``output``: every station's latest reading."""
+    newest = _newest(_copies(spark, output), before=sys.maxsize)
+    rows = newest[1] if newest else spark.createDataFrame([], CONDITIONS_SCHEMA)
+    return rows.where("station_id is not null").drop("batch")
+
+
+def start_current_conditions(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
+                             processing_time: str = "1 second") -> StreamingQuery:
+    """Keep every station's latest reading and its number of readings, brought up to date with each micro-batch.
+
+    The latest reading is the one observed last, then the one with the largest obs_id; a late one only counts.  The table
+    has one row per station and lies in two copies.  A micro-batch reads the newest copy of an earlier one and
+    replaces the other, so a micro-batch that runs again after a stop starts from the same rows and counts nothing twice.
+    """
+    def update(arrived: DataFrame, batch: int) -> None:
+        session = arrived.sparkSession
+        newest = _newest(_copies(session, paths.output), before=batch)
+        reading = F.struct("observed_at", "obs_id", *READING_COLUMNS)
+        rows = arrived.where("station_id is not null").select("station_id", F.lit(1).cast("long").alias("n"), reading.alias("reading"))
+        if newest:
+            rows = rows.unionByName(newest[1].where("station_id is not null").select("station_id", F.col("n_readings").alias("n"), reading.alias("reading")))
+        latest = rows.groupBy("station_id").agg(F.sum("n").alias("n_readings"), F.max_by("reading", F.struct("reading.observed_at", "reading.obs_id")).alias("reading"))
+        # a row without station carries the batch number of a table that has no stations yet
+        mark = session.createDataFrame([(batch,)], "batch long")
+        table = latest.select("station_id", "n_readings", "reading.*", F.lit(batch).cast("long").alias("batch")).unionByName(mark, allowMissingColumns=True)
+        target = "b" if newest and newest[0] == 0 else "a"
+        table.select(*CONDITIONS_SCHEMA.names).write.mode("overwrite").parquet(os.path.join(paths.output, target))
+
+    return (ingest(feed(spark, paths.source, max_files_per_trigger)).writeStream.foreachBatch(update)
+            .option("checkpointLocation", os.path.join(paths.checkpoint, "conditions"))
+            .trigger(processingTime=processing_time)
+            .start())

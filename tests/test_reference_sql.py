@@ -56,6 +56,9 @@ KEYS = {
     "train_test_split": ["obs_id"],
     "correction_conflicts": ["obs_id", "column_name", "corrected_at"],
     "station_monthly_anomalies": ["station_id", "month"],
+    "region_month_anomalies": ["region", "month"],
+    "heat_waves": ["region", "first_day"],
+    "seasonal_label_consistency": ["region", "month"],
     "summary_report": ["section", "item", "variable", "statistic"],
     "full_report": ["section"],
 }
@@ -84,7 +87,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["group_means", "describe", "crosstab_long", "outlier_summary", "histogram",
-                                  "station_quality", "validate_observations", "correlation_matrix"])
+                                  "station_quality", "validate_observations", "correlation_matrix", "region_month_anomalies",
+                                  "heat_waves", "seasonal_label_consistency"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     expected = duck(odd_dir).execute(reference_sql(name)).df()
     got = job(name)(spark, odd_dir).toPandas()
