@@ -109,7 +109,7 @@ def rank_tests(values: DataFrame, measures: Sequence[str], groupings: Sequence[s
     off_middle = (F.col("lo") + F.col("hi") - F.col("n") - 1) / 2
     levels = value_ranks(values, TEST, within=["level"]).withColumn("d", off_middle).groupBy(*TEST, "level").agg(
         F.sum("c").alias("n"), F.sum(F.col("c") * F.col("d")).alias("d"), F.sum(F.col("c") * F.col("d") * F.col("d")).alias("dd"))
-    effect = F.when(F.count("*") > 1, F.least(F.lit(1.0), F.try_divide(F.sum(F.col("d") * F.col("d") / F.col("n")), F.sum("dd"))))
+    effect = F.when((F.count("*") > 1) & (F.sum("dd") > 0), F.least(F.lit(1.0), F.sum(F.col("d") * F.col("d") / F.col("n")) / F.sum("dd")))
     tests = levels.groupBy(*TEST).agg(F.count("*").alias("k"), F.sum("n").alias("n"), effect.alias("effect")).withColumn("h", (F.col("n") - 1) * F.col("effect"))
     asked = values.sparkSession.createDataFrame([(m, g) for m in measures for g in groupings], "variable string, grouping string")
     return asked.join(tests, TEST, "left").fillna(0, ["k", "n"]).withColumn(

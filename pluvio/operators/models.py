@@ -301,13 +301,13 @@ def backtest(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame
         spread += own + np.outer(gap, gap) * n * m["n"] / (n + m["n"])
         mean += gap * m["n"] / (n + m["n"])
         n += m["n"]
-    models = rows.sparkSession.createDataFrame(fitted, f"{period} {rows.schema[period].dataType.simpleString()}, n_train long, n_test long, b array<double>")
-    predicted = sum((F.col("b")[i + 1] * F.col(f) for i, f in enumerate(features)), F.col("b")[0])
+    models = rows.sparkSession.createDataFrame(fitted, f"{period} {rows.schema[period].dataType.simpleString()}, n_train long, n_test long, _model array<double>")
+    predicted = sum((F.col("_model")[i + 1] * F.col(f) for i, f in enumerate(features)), F.col("_model")[0])
     off = F.col("off")
-    errors = rows.join(F.broadcast(models.where("b is not null").select(period, "b")), period).select(period, "label", (predicted - F.col("label")).alias("off")).groupBy(
+    errors = rows.join(F.broadcast(models.where("_model is not null").select(period, "_model")), period).select(period, "label", (predicted - F.col("label")).alias("off")).groupBy(
         period).agg(F.avg(off).alias("bias"), F.avg(F.abs(off)).alias("mae"), F.sqrt(F.avg(off * off)).alias("rmse"),
                     (1 - F.try_divide(F.avg(off * off), F.var_pop("label"))).alias("r2"))
-    return models.drop("b").join(errors, period, "left")
+    return models.drop("_model").join(errors, period, "left")
 
 
 def _coefficients(mean: np.ndarray, spread: np.ndarray) -> list[float] | None:

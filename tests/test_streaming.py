@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from pluvio.sources.observations import OBSERVATIONS_SCHEMA, read_observations, readings
-from pluvio.streaming.readings import StreamPaths, run_to_end, start_daily_region_stats, start_ingest
+from pluvio.streaming.readings import (StreamPaths, current_conditions, run_to_end, start_current_conditions,
+                                       start_daily_region_stats, start_ingest)
 
 
 def write_feed(spark, raw, files, folder):
@@ -73,3 +74,20 @@ def test_daily_stats_match_batch_rule(spark, odd_dir):
     late_expected = raw.where(F.col("received_at") >= F.date_add(F.to_date("observed_at"), 3)
                               .cast("timestamp_ntz")).count()
     assert late.count() == late_expected
+
+
+def test_current_conditions_follow_a_late_feed(spark, odd_dir):
+    scratch = tempfile.mkdtemp(prefix="pluvio-stream-test-")
+    raw = read_observations(spark, odd_dir)
+    files = write_feed(spark, raw.unionByName(raw.limit(50)), 5, os.path.join(scratch, "staging"))
+    paths = StreamPaths(os.path.join(scratch, "landing"), os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert current_conditions(spark, paths.output).count() == 0
+    n = deliver(files[:2], paths.source, 0)
+    run_to_end(start_current_conditions(spark, paths, max_files_per_trigger=1))
+    deliver(files[2:], paths.source, n)
+    run_to_end(start_current_conditions(spark, paths, max_files_per_trigger=2))
+    got = current_conditions(spark, paths.output)
+    r = readings(spark, odd_dir).where("station_id is not null and obs_id is not null")
+    latest = F.max_by(F.struct(*[c for c in got.columns if c not in ("station_id", "n_readings")]), F.struct("observed_at", "obs_id")).alias("latest")
+    expected = r.groupBy("station_id").agg(F.count("*").alias("n_readings"), latest).select("station_id", "n_readings", "latest.*")
+    assert_same_rows(got.toPandas(), expected.toPandas(), keys=["station_id"])
