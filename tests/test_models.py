@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.operators import boosting, models
+from pluvio.operators import boosting, forest, models
 from pluvio.plans import modelling
 from pluvio.schema import MODEL_FEATURES
 
@@ -162,3 +162,31 @@ def test_train_and_predict_rows_and_defaults(spark, sf0001):
         missing = any(by_id[rid]["inputs"][f] is None for f in feats)
         if missing:
             assert row["defaulted"], rid
+
+
+def test_a_forest_parts_cells_where_a_plain_search_would(spark):
+    ranges = np.stack(np.unravel_index(np.arange(24), (4, 6)))
+    rng = np.random.default_rng(5)
+    n, label = rng.integers(0, 4, 24).astype(float), rng.normal(0, 3, 24)
+    top, deepest = forest._grow(ranges, n, n * label, [1, 30])
+    assert np.allclose(deepest[:24][n > 0], label[n > 0])
+    off = {}
+    for f, own in enumerate(ranges):
+        for last in range(own.max()):
+            sides = [s for s in (own <= last, own > last) if n[s].sum()]
+            fitted = np.select(sides, [np.average(label[s], weights=n[s]) for s in sides])
+            off[f, last] = (n * (label - fitted) ** 2).sum(), fitted
+    assert np.allclose(top[:24], min(off.values(), key=lambda found: found[0])[1])
+
+
+def test_a_forest_is_stored_and_holds_no_more_for_more_rows(spark, tmp_path):
+    rows = planted(spark, 500)
+    sizes = []
+    for copies in (1, 20):
+        model = models.fit(rows.crossJoin(spark.range(copies).select()), ["x1", "x2"], "random_forest", {"n_estimators": 10})
+        sizes.append(len(model.values))
+    assert sizes == [32 * 32] * 2
+    models.save(model, spark, str(tmp_path / "forest"))
+    again = forest.Forest.load(spark, str(tmp_path / "forest"))
+    found = [[r["prediction"] for r in m.transform(rows).orderBy("obs_id").collect()] for m in (model, again)]
+    assert found[0] == found[1]
