@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,29 +29,35 @@ def station_outages(readings: DataFrame, days: int = 30) -> DataFrame:
         "station_id", "last_seen", "back_at", F.extract(F.lit("DAY"), silent).cast("long").alias("days"))
 
 
-def stations_within(stations: DataFrame, km: float) -> DataFrame:
-    """(station_id, near_id, km): all pairs of stations up to ``km`` apart on the sphere, each station with itself too.
+def _places(stations: DataFrame, km: float) -> DataFrame:
+    """(station_id, latitude, longitude, c0, c1, c2): each station in radians, with its cube of ``km`` edges."""
+    places = stations.select("station_id", F.radians("latitude").alias("latitude"), F.radians("longitude").alias("longitude")).dropna().dropDuplicates(["station_id"])
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    axes = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
+    return places.select("*", *[F.floor(EARTH_KM * axis / km).alias(f"c{i}") for i, axis in enumerate(axes)])
+
+
+def _pairs_within(places: DataFrame, near: DataFrame, km: float, also: Sequence[str] = ()) -> DataFrame:
+    """Rows of both up to ``km`` apart on the sphere and equal in ``also``, with the distance as ``km``.
 
     Stations are points in space and fall into cubes of ``km`` edges.  The straight line between two
     stations is no longer than the way along the ground, so near ones lie in the same cube or in one
     beside it, also at the poles and on either side of the date line.
     """
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    places = stations.select("station_id", latitude.alias("latitude"), longitude.alias("longitude")).dropna().dropDuplicates(["station_id"])
+    cubes = ["c0", "c1", "c2"]
+    around = F.inline(F.array(*[F.struct(*[(F.col(c) + by).alias(c) for c, by in zip(cubes, shift, strict=True)]) for shift in product((-1, 0, 1), repeat=3)]))
+    near = near.withColumnsRenamed({"latitude": "near_latitude", "longitude": "near_longitude"})
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    axes = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
-    cubes = [F.floor(EARTH_KM * axis / km) for axis in axes]
-
-    def cube(shift: tuple[int, ...]) -> Column:
-        return F.struct(*[(c + by).alias(f"c{i}") for i, (c, by) in enumerate(zip(cubes, shift, strict=True))])
-
-    around = F.explode(F.array(*[cube(shift) for shift in product((-1, 0, 1), repeat=3)])).alias("cube")
-    near = places.select(F.col("station_id").alias("near_id"), latitude.alias("near_latitude"), longitude.alias("near_longitude"), cube((0, 0, 0)).alias("cube"))
     half = F.pow(F.sin((F.col("near_latitude") - latitude) / 2), 2) + F.cos(latitude) * F.cos("near_latitude") * F.pow(
         F.sin((F.col("near_longitude") - longitude) / 2), 2)
     apart = 2 * EARTH_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
-    return places.select("station_id", "latitude", "longitude", around).join(near, "cube").select("station_id", "near_id", apart.alias("km")).where(
-        F.col("km") <= km)
+    return places.select(*[c for c in places.columns if c not in cubes], around).join(near, [*also, *cubes]).withColumn("km", apart).where(F.col("km") <= km)
+
+
+def stations_within(stations: DataFrame, km: float) -> DataFrame:
+    """(station_id, near_id, km): all pairs of stations up to ``km`` apart on the sphere, each station with itself too."""
+    places = _places(stations, km)
+    return _pairs_within(places, places.withColumnRenamed("station_id", "near_id"), km).select("station_id", "near_id", "km")
 
 
 def estimates_from_near(readings: DataFrame, stations: DataFrame, measure: str, km: float = 200.0) -> DataFrame:
@@ -62,12 +69,15 @@ def estimates_from_near(readings: DataFrame, stations: DataFrame, measure: str,
     """
     day = F.to_date("observed_at").alias("day")
     rows = readings.where(F.col("station_id").isNotNull())
-    sums = rows.where(F.col(measure).isNotNull()).groupBy(F.col("station_id").alias("near_id"), day).agg(
+    sums = rows.where(F.col(measure).isNotNull()).groupBy("station_id", day).agg(
         F.sum(measure).alias("total"), F.count("*").alias("n"))
     wanted = rows.where(F.col(measure).isNull()).select("station_id", day).distinct()
-    near = stations_within(stations, km).select("station_id", "near_id", (1 / F.pow(F.greatest("km", F.lit(1.0)), 2)).alias("weight"))
-    return wanted.join(near, "station_id").join(sums, ["near_id", "day"]).groupBy("station_id", "day").agg(
-        (F.sum(F.col("weight") * F.col("total")) / F.sum(F.col("weight") * F.col("n"))).alias("estimate"), F.sum("n").alias("n_sources"))
+    places = _places(stations, km)
+    # by day and place, so that no station meets others that measured nothing on that day
+    pairs = _pairs_within(wanted.join(places, "station_id"), sums.join(places, "station_id").drop("station_id"), km, also=["day"])
+    weight = 1 / F.pow(F.greatest("km", F.lit(1.0)), 2)
+    return pairs.groupBy("station_id", "day").agg(
+        (F.sum(weight * F.col("total")) / F.sum(weight * F.col("n"))).alias("estimate"), F.sum("n").alias("n_sources"))
 
 
 def fill_from_near(readings: DataFrame, stations: DataFrame, measure: str, km: float = 200.0) -> DataFrame:
