@@ -190,3 +190,15 @@ def test_a_forest_is_stored_and_holds_no_more_for_more_rows(spark, tmp_path):
     again = forest.Forest.load(spark, str(tmp_path / "forest"))
     found = [[r["prediction"] for r in m.transform(rows).orderBy("obs_id").collect()] for m in (model, again)]
     assert found[0] == found[1]
+
+
+def test_boosting_passes_over_cells_however_many_rows_they_hold(spark, monkeypatch):
+    seen, sums = [], boosting._sums
+
+    def counted(rows, *rest):
+        seen.append(rows.count())
+        return sums(rows, *rest)
+
+    monkeypatch.setattr(boosting, "_sums", counted)
+    boosting.fit(planted(spark, 50).crossJoin(spark.range(4).select()), ["x1"], rounds=1, depth=1)
+    assert len(seen) == 1 and seen[0] <= 50
