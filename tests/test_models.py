@@ -192,6 +192,16 @@ def test_a_forest_is_stored_and_holds_no_more_for_more_rows(spark, tmp_path):
     assert found[0] == found[1]
 
 
+def test_boosting_on_cells_learns_what_it_learns_from_rows(spark):
+    rows = planted(spark, 600).withColumn("x1", F.round("x1")).withColumn("x2", F.round("x2"))
+    names, params = ["x1", "x2"], {"n_estimators": 5}
+    plain = models._pipeline(names, models.estimator("gradient_boosting", params)).fit(rows)
+    found = [[r["prediction"] for r in m.transform(rows).orderBy("obs_id").collect()]
+             for m in (plain, models.fit(rows, names, "gradient_boosting", params))]
+    assert found[0] == pytest.approx(found[1])
+    assert len(set(found[0])) > 5
+
+
 def test_boosting_passes_over_cells_however_many_rows_they_hold(spark, monkeypatch):
     seen, sums = [], boosting._sums
 
