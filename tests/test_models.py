@@ -212,3 +212,27 @@ def test_boosting_passes_over_cells_however_many_rows_they_hold(spark, monkeypat
     monkeypatch.setattr(boosting, "_sums", counted)
     boosting.fit(planted(spark, 50).crossJoin(spark.range(4).select()), ["x1"], rounds=1, depth=1)
     assert len(seen) == 1 and seen[0] <= 50
+
+
+def test_a_level_of_a_boosted_tree_takes_one_job_over_packed_cells(spark):
+    rows, sc = planted(spark, 300), spark.sparkContext
+    jobs = []
+    for rounds in (1, 6):
+        sc.setJobGroup(f"boosting {rounds}", "")
+        models.fit(rows, ["x1", "x2"], "gradient_boosting", {"n_estimators": rounds, "max_depth": 2})
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"boosting {rounds}")))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 5 * 2
+
+
+def test_blocks_hold_cells_however_many_rows_they_stand_for(spark, monkeypatch):
+    seen, sums = [], boosting._sums
+
+    def counted(blocks, *rest):
+        seen.append(blocks.map(lambda block: (len(block.n), block.n.sum())).collect())
+        return sums(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_sums", counted)
+    boosting.fit(planted(spark, 50).crossJoin(spark.range(4).select()), ["x1"], rounds=1, depth=1)
+    held, stood_for = map(sum, zip(*seen[0], strict=True))
+    assert held <= 50 and stood_for == 200
