@@ -1,5 +1,7 @@
 """Model operators: codes, split, OLS against NumPy, scoring defaults, tree properties, comparisons."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +238,15 @@ def test_blocks_hold_cells_however_many_rows_they_stand_for(spark, monkeypatch):
     boosting.fit(planted(spark, 50).crossJoin(spark.range(4).select()), ["x1"], rounds=1, depth=1)
     held, stood_for = map(sum, zip(*seen[0], strict=True))
     assert held <= 50 and stood_for == 200
+
+
+def test_compared_models_are_fitted_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def wait(*_):
+        together.wait()
+        raise ValueError("met the other model")
+
+    monkeypatch.setattr(models, "train_and_evaluate", wait)
+    out = models.compare_models(spark.range(1), [], ["linear", "xgboost"]).collect()
+    assert [(r["model"], r["error"]) for r in out] == [("linear", "met the other model"), ("xgboost", "met the other model")]
