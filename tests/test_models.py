@@ -227,6 +227,13 @@ def test_a_level_of_a_boosted_tree_takes_one_job_over_packed_cells(spark):
     assert jobs[1] - jobs[0] == 5 * 2
 
 
+def test_sums_of_keys_are_the_same_by_place_and_by_sorting():
+    rng = np.random.default_rng(2)
+    key, n, s = rng.integers(0, 50, 200), rng.integers(1, 4, 200).astype(float), rng.normal(size=200)
+    for a, b in zip(forest._summed(key, 50, n, s), forest._summed(key, 5000, n, s), strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_blocks_hold_cells_however_many_rows_they_stand_for(spark, monkeypatch):
     seen, sums = [], boosting._sums
 
