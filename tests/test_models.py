@@ -224,7 +224,20 @@ def test_a_level_of_a_boosted_tree_takes_one_job_over_packed_cells(spark):
         models.fit(rows, ["x1", "x2"], "gradient_boosting", {"n_estimators": rounds, "max_depth": 2})
         jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"boosting {rounds}")))
     sc.setLocalProperty("spark.jobGroup.id", None)
-    assert jobs[1] - jobs[0] == 5 * 2
+    assert jobs[1] - jobs[0] == 0  # one task holds the packed cells for all levels
+
+
+def test_boosting_in_one_task_learns_what_passes_over_many_learn(spark, monkeypatch):
+    rows, passes, sums = planted(spark, 400), [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda *given: passes.append(1) or sums(*given))
+    together = boosting.fit_summary(rows, ["x1", "x2"], rounds=12, depth=2)
+    assert not passes
+    monkeypatch.setattr(boosting, "MOST_CELLS", 10)
+    apart = boosting.fit_summary(rows, ["x1", "x2"], rounds=12, depth=2)
+    assert len(passes) == 12 * 2
+    for a, b in zip(together.trees, apart.trees, strict=True):
+        assert (a.feature == b.feature).all() and (a.threshold == b.threshold).all() and a.value == pytest.approx(b.value)
+    assert together.gains == pytest.approx(apart.gains)
 
 
 def test_sums_of_keys_are_the_same_by_place_and_by_sorting():
