@@ -182,7 +182,8 @@ def value_ranks(long: DataFrame, by: Sequence[str], value: str = "x", buckets: i
     width = F.try_divide(F.col("_mx") - F.col("_mn"), F.lit(float(buckets)))
     bucket = F.when(F.col("_mx") == F.col("_mn"), F.lit(0)).otherwise(
         F.least(F.floor(F.try_divide(F.col(value) - F.col("_mn"), width)), F.lit(buckets - 1)))
-    placed = freq.join(rng, list(by)) if by else freq.crossJoin(F.broadcast(rng))
+    # one row per group: joined by group, all values of a measure would meet in one task
+    placed = freq.join(F.broadcast(rng), list(by)) if by else freq.crossJoin(F.broadcast(rng))
     placed = placed.select(*by, value, *within, "c", "n", bucket.cast("int").alias("_b"))
     bcount = placed.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
     offs = bcount.select(*by, "_b", (F.sum("_bc").over(

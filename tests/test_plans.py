@@ -2,7 +2,7 @@
 
 import re
 
-from pluvio.operators import rows
+from pluvio.operators import inference, rows
 from pluvio.plans import analysis, reports
 from pluvio.sources.observations import read_observations
 
@@ -54,3 +54,15 @@ def test_p_values_run_after_aggregation(spark, sf0001):
 def test_first_rows_are_a_top_k(spark, sf0001):
     text = plan(reports.filtered_readings_json(spark, sf0001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_values_of_a_measure_do_not_meet_in_one_task_to_be_ranked(spark):
+    values = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "variable string, x double")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(inference.value_ranks(values, ["variable"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    # the only join of values by a key is that by measure and bucket
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", text, re.M)) == 1
