@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ _WORD_END = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LONG_WORD = 64
 _BATCH_BYTES = 8 << 20
 _AT_ONCE = 1 << 19
+_IDLE_SECONDS = 20.0
+_forgetting: Timer | None = None
 
 
 def slices(text: str, size: int = 1 << 20) -> Iterator[str]:
@@ -131,6 +135,20 @@ def word_encoder(path: str, keeps_space: bool) -> WordEncoder:
     return WordEncoder(path, True, "\n", "\n") if keeps_space else WordEncoder(path, False, "\n\x01\n", "\x01")
 
 
+@contextmanager
+def encoder_in_use(path: str, keeps_space: bool) -> Iterator[WordEncoder]:
+    """This Python worker's encoder, which it drops when no task has used one for a while: other jobs need the memory."""
+    global _forgetting
+    if _forgetting:
+        _forgetting.cancel()
+    try:
+        yield word_encoder(path, keeps_space)
+    finally:
+        _forgetting = Timer(_IDLE_SECONDS, word_encoder.cache_clear)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def by_size(texts: pa.Array, most: int = _BATCH_BYTES) -> Iterator[pa.Array]:
     """The texts in runs of about ``most`` bytes; a longer text makes a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -151,9 +169,9 @@ def token_ids(text: Column, path: str, end_id: int, keeps_space: bool) -> Column
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = word_encoder(path, keeps_space)
-        for texts in batches:
-            parts = [encoder.encode(some, end) for some in by_size(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        with encoder_in_use(path, keeps_space) as encoder:
+            for texts in batches:
+                parts = [encoder.encode(some, end) for some in by_size(texts)]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return encode(F.coalesce(text.cast("string"), F.lit("")))

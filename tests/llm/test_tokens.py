@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.llm import byte_bpe
+from pluvio.llm import byte_bpe, tokens
 from pluvio.llm.packing import pack_documents, write_buckets
 from pluvio.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
 
@@ -93,3 +93,15 @@ def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts, tokenizers):
     assert Counter((row["doc_id"], numbers(row["ids"]), bytes(row["bytes"])) for row in found) == Counter(
         (row["doc_id"], tuple(library.encode_ordinary(row["text"] or "")), (row["text"] or "").encode()) for row in docs.collect())
     assert byte_bpe.encode(texts.limit(0), ranks).count() == 0
+
+
+def test_an_idle_worker_drops_its_encoder(monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.2)
+    tokens.word_encoder.cache_clear()
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for _ in range(2):
+        with tokens.encoder_in_use(path, False):
+            pass
+    assert tokens.word_encoder.cache_info().currsize == 1
+    tokens._forgetting.join()
+    assert tokens.word_encoder.cache_info().currsize == 0
