@@ -4,7 +4,7 @@ import re
 
 from pluvio.operators import inference, rows
 from pluvio.plans import analysis, reports
-from pluvio.sources.observations import read_observations
+from pluvio.sources.observations import ROWS_A_TASK, clean_observations, read_observations
 
 
 def plan(df) -> str:
@@ -36,6 +36,14 @@ def test_deduplication_is_a_hash_aggregate(spark, sf0001):
     assert "SortAggregate" not in text and "HashAggregate" in text
 
 
+def test_copies_are_removed_in_tasks_of_bounded_size(spark, sf0001):
+    raw = read_observations(spark, sf0001)
+    tree = plan(clean_observations(raw, 100 * ROWS_A_TASK)).split("\n\n")[0]
+    scanned = tree[tree.index("Exchange"):]
+    assert "Aggregate" not in scanned, tree  # a scan task holds no rows
+    assert clean_observations(raw, 100 * ROWS_A_TASK).rdd.getNumPartitions() == 100
+
+
 def test_no_python_on_rows_for_summaries(spark, sf0001):
     for job in (analysis.describe_shape, analysis.group_stats, analysis.outlier_summary, analysis.histogram,
                 analysis.correlation_matrix, analysis.box_stats, analysis.station_quality):
