@@ -1,6 +1,9 @@
 """Model operators: codes, split, OLS against NumPy, scoring defaults, tree properties, comparisons."""
 
+import subprocess
+import sys
 import threading
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -270,3 +273,9 @@ def test_compared_models_are_fitted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(models, "train_and_evaluate", wait)
     out = models.compare_models(spark.range(1), [], ["linear", "xgboost"]).collect()
     assert [(r["model"], r["error"]) for r in out] == [("linear", "met the other model"), ("xgboost", "met the other model")]
+
+
+def test_workers_that_grow_trees_need_not_load_mllib():
+    code = "import sys; from pluvio.operators import boosting, forest; sys.exit('pyspark.ml' in sys.modules)"
+    root = Path(__file__).resolve().parents[1]
+    assert subprocess.run([sys.executable, "-c", code], cwd=root).returncode == 0
